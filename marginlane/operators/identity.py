@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marginlane.functions import SOLD_TYPES, first_token, grade, norm_key, zero_if_null
 from marginlane.operators.catalog import asin_holders
+from marginlane.operators.common import attach_one_row
 
 IDENTITY_COLUMNS = [
     "settlement_id",
@@ -189,9 +190,9 @@ def identity_exceptions(resolved: DataFrame) -> DataFrame:
 def identity_exception_rollup(exceptions: DataFrame) -> DataFrame:
     """Exceptions per type and identifier, with the SKUs and brands they touch.
 
-    The SKU and brand lists are sorted sets per identifier. An identifier names
-    one SKU (or one shared ASIN), so each list is bounded by the catalog SKUs
-    sharing that identifier, not by the number of lines.
+    The SKU and brand lists are sorted distinct sets built by a partial
+    aggregate, so their size is bounded by the distinct catalog SKUs and
+    brands behind an identifier, never by the number of lines.
     """
     asin_type = F.col("exception_type").isin("CONFLICTING_ASIN", "MISSING_ASIN")
     e = exceptions.withColumn(
@@ -325,7 +326,7 @@ def identity_quality(resolved: DataFrame) -> DataFrame:
         F.sum(F.abs("_ns")).alias("abs_net_sales"),
     )
     total = g.agg(F.sum("abs_net_sales").alias("_total"))
-    return g.crossJoin(F.broadcast(total)).select(
+    return attach_one_row(g, total).select(
         *keys,
         "rows",
         "net_sales",

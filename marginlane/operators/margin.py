@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlane.functions import SOLD_TYPES, month_of, ratio, zero_if_null
+from marginlane.operators.common import attach_one_row
 
 TX_COLUMNS = [
     "settlement_id",
@@ -302,7 +303,7 @@ def profit_bridge(tx: DataFrame, overhead: DataFrame) -> DataFrame:
     Both inputs collapse to one row each; the lines are then unpivoted with
     ``inline`` so every line exists even on empty input.
     """
-    t = run_totals(tx).crossJoin(overhead_amounts(overhead))
+    t = attach_one_row(run_totals(tx), overhead_amounts(overhead))
     result = (
         F.col("contribution_margin")
         + F.col("advertising_signed")
@@ -342,7 +343,7 @@ def run_summary(silver: DataFrame, tx: DataFrame, overhead: DataFrame) -> DataFr
     read = silver.agg(F.count(F.lit(1)).alias("settlement_rows_read"))
     t = run_totals(tx)
     o = overhead_amounts(overhead)
-    j = read.crossJoin(t).crossJoin(o)
+    j = attach_one_row(attach_one_row(read, t), o)
     result = (
         F.col("contribution_margin")
         + F.col("advertising_signed")

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from marginlane.functions import (
     SETTLEMENT_MONEY,
-    blank_to_null,
     norm_key,
     parse_decimal,
     parse_feed_date,
     parse_int,
     sha256_hex,
 )
-from marginlane.operators.intervals import segment_lookup, segment_match
+from marginlane.operators.intervals import segment_lookup
 
 SETTLEMENT_CLEAN_COLUMNS = [
     "settlement_id",
@@ -52,10 +51,9 @@ SETTLEMENT_CONTENT = [
 
 def earliest_per_key(df: DataFrame, keys: list[str], ts: str = "_loaded_at") -> DataFrame:
     """One row per key: the copy with the earliest ``ts`` (replays collapse)."""
-    others = [c for c in df.columns]
     return (
         df.groupBy(*keys)
-        .agg(F.min_by(F.struct(*others), F.col(ts)).alias("_r"))
+        .agg(F.min_by(F.struct(*df.columns), F.col(ts)).alias("_r"))
         .select("_r.*")
     )
 
@@ -67,14 +65,23 @@ def content_hash(cols: list[str]) -> F.Column:
     )
 
 
+def settlement_lines(raw: DataFrame) -> DataFrame:
+    """Raw settlement lines, one per (settlement_id, source_row), earliest load kept."""
+    return earliest_per_key(raw, ["settlement_id", "source_row"])
+
+
 def settlement_silver(raw: DataFrame) -> DataFrame:
     """Typed, replay-free settlement lines plus lineage columns.
 
     Adds ``posted_date_raw`` (for quarantine and parse audits),
     ``_source_record_key`` (report id + row number, never the content) and
-    ``_row_hash`` (content hash, used to spot business duplicates).
+    ``_row_hash`` (hash of the raw content, used to spot business duplicates).
     """
-    d = earliest_per_key(raw, ["settlement_id", "source_row"])
+    return type_settlement_lines(settlement_lines(raw))
+
+
+def type_settlement_lines(d: DataFrame) -> DataFrame:
+    """Type already-deduplicated raw settlement lines."""
     typed = d.select(
         "settlement_id",
         "source_row",

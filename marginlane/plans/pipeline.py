@@ -106,3 +106,13 @@ class ProfitRun:
     def platform_overhead(self) -> DataFrame:
         p = self.params
         return margin.platform_overhead(self.settlement_silver, p.period_start, p.period_end)
+
+    @cached_property
+    def tx_columns(self) -> DataFrame:
+        return self.tx.select(*margin.TX_COLUMNS)
+
+    def with_params(self, **changes) -> "ProfitRun":
+        """A run over the same feeds with some parameters changed."""
+        from dataclasses import replace
+
+        return ProfitRun(self.spark, self.data_dir, replace(self.params, **changes))
