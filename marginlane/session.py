@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 # sizes (a side only becomes a broadcast when its measured size is below the
 # threshold), splits skewed shuffle partitions (one SKU may carry a large share
 # of all rows) and coalesces small ones; the session clock is UTC because the
-# feeds carry zone-less timestamps.
+# feeds carry zone-less timestamps. Call-site capture for error messages is
+# off: it costs several JVM round trips per column expression while plans
+# are built, which dominates the build time of a deep plan.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

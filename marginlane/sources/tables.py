@@ -30,13 +30,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Feeds:
-    """Lazy accessors for every feed of one data folder."""
+    """Lazy accessors for every feed of one data folder.
+
+    Each table is declared once per instance, so every consumer in one run
+    shares the same scan node (and Spark can reuse its exchanges).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._scans: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEEDS:
-            return read_table(self.spark, self.data_dir, name)
+            if name not in self._scans:
+                self._scans[name] = read_table(self.spark, self.data_dir, name)
+            return self._scans[name]
         raise AttributeError(name)
