@@ -38,7 +38,7 @@ def brand_spellings(prefixes: DataFrame) -> DataFrame:
 
 def canonical_brand(df: DataFrame, brand_col: str, prefixes: DataFrame, out: str = "brand") -> DataFrame:
     """Replace ``brand_col`` by the prefix-sheet spelling of its key, else the key itself."""
-    sp = F.broadcast(brand_spellings(prefixes))
+    sp = brand_spellings(prefixes)
     k = F.upper(blank_to_null(brand_col))
     return (
         df.withColumn("_bkey", k)

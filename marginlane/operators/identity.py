@@ -81,9 +81,9 @@ def resolve_identity(
         "_aasin",
         "_aasin_skus",
     )
-    pre = F.broadcast(
-        prefixes.select(norm_key("prefix").alias("_prefix"), F.col("brand").alias("_prebrand"))
-    )
+    # The prefix sheet is small in practice, but its size is not bounded by
+    # anything; adaptive execution broadcasts it only once it is measured.
+    pre = prefixes.select(norm_key("prefix").alias("_prefix"), F.col("brand").alias("_prebrand"))
 
     s = silver.withColumn(
         "_jk",
