@@ -23,3 +23,27 @@ def explode_values(df: DataFrame, name: str, values, dtype: str = "double") -> D
     """One copy of each row per parameter value (a short literal list), as column ``name``."""
     arr = F.array(*[F.lit(v).cast(dtype) for v in values])
     return df.withColumn(name, F.explode(arr))
+
+
+def smallest_k_joined(
+    df: DataFrame, keys: list[str], value: str, k: int, sep: str = "|", salts: int = 64
+) -> DataFrame:
+    """Per group of ``keys``: the ``k`` smallest distinct non-null ``value``s, ascending, joined by ``sep``.
+
+    Built in two ranking steps so no task ever holds a whole group: distinct
+    values are first ranked within (group, hash bucket of the value) and only
+    each bucket's ``k`` smallest survive; the final ranking per group then
+    sees at most ``k * salts`` rows. A group holding a third of all rows is
+    therefore spread over ``salts`` tasks.
+    """
+    from pyspark.sql import Window
+
+    v = df.where(F.col(value).isNotNull()).select(*keys, value).distinct()
+    v = v.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
+    w1 = Window.partitionBy(*keys, "_salt").orderBy(value)
+    v = v.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+    w2 = Window.partitionBy(*keys).orderBy(value)
+    v = v.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k)
+    return v.groupBy(*keys).agg(
+        F.array_join(F.array_sort(F.collect_list(value)), sep).alias(value)
+    )
