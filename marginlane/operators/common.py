@@ -47,3 +47,20 @@ def smallest_k_joined(
     return v.groupBy(*keys).agg(
         F.array_join(F.array_sort(F.collect_list(value)), sep).alias(value)
     )
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union frames with the same columns, pairing them as a balanced tree.
+
+    Each union re-checks the plans under it while the plan is built, so a
+    left-deep chain of many deep plans costs quadratic build time; pairing
+    keeps it to a logarithmic number of levels. The executed plan is the
+    same flat union either way.
+    """
+    level = list(frames)
+    while len(level) > 1:
+        nxt = [a.unionByName(b) for a, b in zip(level[0::2], level[1::2])]
+        if len(level) % 2:
+            nxt.append(level[-1])
+        level = nxt
+    return level[0]

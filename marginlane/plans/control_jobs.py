@@ -118,7 +118,11 @@ def dq_date_parse_failures(spark: SparkSession, data_dir: str, params: RunParams
 
 def dq_register(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """One row per data-quality rule with violations, exposure and status."""
-    r = _run(spark, data_dir, params)
+    return dq_register_for_run(_run(spark, data_dir, params))
+
+
+def dq_register_for_run(r: ProfitRun) -> DataFrame:
+    """The rule register over the sub-plans of an existing run (shared, not rebuilt)."""
     p = r.params
     return quality.dq_register(
         quality.dq_settlement_tieout(r.settlement_silver),
@@ -131,7 +135,7 @@ def dq_register(spark: SparkSession, data_dir: str, params: RunParams | None = N
         quality.dq_prefix_only(r.resolved),
         quality.dq_provisional_share(r.resolved, p.period_start, p.period_end),
         inventory.attribute_agreement(r.inventory_clean, r.dim_product),
-        identity.identity_gate(r.resolved, p.period_start, p.period_end),
+        r.identity_gate,
     )
 
 

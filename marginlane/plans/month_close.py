@@ -17,8 +17,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlane.operators import drift, identity, inventory, margin, refunds
-from marginlane.operators.common import attach_one_row
+from marginlane.operators import drift, inventory, margin, refunds
+from marginlane.operators.common import attach_one_row, union_all
 from marginlane.params import RunParams
 from marginlane.plans import control_jobs
 from marginlane.plans.pipeline import ProfitRun
@@ -38,7 +38,10 @@ CONTROL = ("dq_register", "identity_gate", "run_summary")
 
 def month_close_tables(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> dict[str, DataFrame]:
     """Every table of the close, planned over one shared run."""
-    r = ProfitRun(spark, data_dir, params)
+    return _tables(ProfitRun(spark, data_dir, params))
+
+
+def _tables(r: ProfitRun) -> dict[str, DataFrame]:
     p = r.params
     return {
         "settlement_clean": r.settlement_clean,
@@ -55,19 +58,19 @@ def month_close_tables(spark: SparkSession, data_dir: str, params: RunParams | N
         "inventory_health": inventory.inventory_health(
             r.inventory_clean, r.dim_product, r.sku_profitability, p.period_days
         ),
-        "dq_register": control_jobs.dq_register(spark, data_dir, params),
-        "identity_gate": identity.identity_gate(r.resolved, p.period_start, p.period_end),
+        "dq_register": control_jobs.dq_register_for_run(r),
+        "identity_gate": r.identity_gate,
         "run_summary": margin.run_summary(r.settlement_silver, r.tx, r.platform_overhead),
     }
 
 
 def gates(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """One row: identity gate status and whether drift blocks the settlement feed."""
-    r = ProfitRun(spark, data_dir, params)
-    p = r.params
-    ig = identity.identity_gate(r.resolved, p.period_start, p.period_end).select(
-        F.col("status").alias("identity_status")
-    )
+    return _gates(ProfitRun(spark, data_dir, params))
+
+
+def _gates(r: ProfitRun) -> DataFrame:
+    ig = r.identity_gate.select(F.col("status").alias("identity_status"))
     dg = drift.drift_gate(
         r.feeds.file_headers, drift.schema_drift(r.feeds.file_headers, r.feeds.schema_contracts)
     )
@@ -80,13 +83,23 @@ def gates(spark: SparkSession, data_dir: str, params: RunParams | None = None) -
 
 
 def month_close_summary(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
-    """One row per table of the close: row count and whether it is published."""
-    tables = month_close_tables(spark, data_dir, params)
-    counts = None
-    for name, df in tables.items():
-        c = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows"))
-        counts = c if counts is None else counts.unionByName(c)
-    g = gates(spark, data_dir, params)
+    """One row per table of the close: row count and whether it is published.
+
+    The tables, the gates and the rule register are all planned over one
+    shared run, so each sub-plan (silver, identity, cost, margin) is built
+    once and Spark can reuse its exchanges across the unioned counts.
+    """
+    return _summary(ProfitRun(spark, data_dir, params))
+
+
+def _summary(r: ProfitRun) -> DataFrame:
+    counts = union_all(
+        [
+            df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows"))
+            for name, df in _tables(r).items()
+        ]
+    )
+    g = _gates(r)
     blocked = (F.col("identity_status") == "FAIL") | F.col("settlements_blocked")
     return attach_one_row(counts, g).select(
         "table_name",
@@ -103,10 +116,11 @@ def run_month_close(
     Tables are written with overwrite under ``out_dir/<table>``, so rerunning
     the same period reproduces the same tables.
     """
-    p = params or RunParams()
+    r = ProfitRun(spark, data_dir, params)
+    p = r.params
     started = datetime.now(timezone.utc).replace(tzinfo=None)
-    tables = month_close_tables(spark, data_dir, params)
-    g = gates(spark, data_dir, params).first()
+    tables = _tables(r)
+    g = _gates(r).first()
     publish = g["identity_status"] != "FAIL" and not g["settlements_blocked"]
     q = control_jobs.quarantine(spark, data_dir, params)
     q.write.mode("overwrite").partitionBy("rule").parquet(f"{out_dir}/quarantine")
@@ -114,7 +128,7 @@ def run_month_close(
         if name in GOLD and not publish:
             continue
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    summary = month_close_summary(spark, data_dir, params)
+    summary = _summary(r)
     log = summary.agg(
         F.lit(p.period_start).alias("period_start"),
         F.lit(p.period_end).alias("period_end"),
@@ -156,7 +170,6 @@ def publish_gate(spark: SparkSession, data_dir: str, params: RunParams | None =
     events; otherwise PUBLISH.
     """
     r = ProfitRun(spark, data_dir, params)
-    p = r.params
     deps = spark.createDataFrame(
         [(m, list(srcs), ident) for m, srcs, ident in MODEL_DEPENDENCIES],
         "model string, sources array<string>, needs_identity boolean",
@@ -175,9 +188,7 @@ def publish_gate(spark: SparkSession, data_dir: str, params: RunParams | None =
             F.collect_set(F.when(F.col("warning_events") > 0, F.col("source_object")))
         ).alias("warning_sources"),
     )
-    ig = identity.identity_gate(r.resolved, p.period_start, p.period_end).select(
-        F.col("status").alias("identity_status")
-    )
+    ig = r.identity_gate.select(F.col("status").alias("identity_status"))
     j = attach_one_row(by_model, ig)
     identity_blocks = F.col("needs_identity") & (F.col("identity_status") == "FAIL")
     decision = (

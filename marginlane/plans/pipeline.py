@@ -107,6 +107,11 @@ class ProfitRun:
         p = self.params
         return margin.platform_overhead(self.settlement_silver, p.period_start, p.period_end)
 
+    @cached_property
+    def identity_gate(self) -> DataFrame:
+        p = self.params
+        return identity.identity_gate(self.resolved, p.period_start, p.period_end)
+
     @cached_property
     def tx_columns(self) -> DataFrame:
         return self.tx.select(*margin.TX_COLUMNS)

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 
 from marginlane.functions import grade, norm_key, parse_decimal, parse_feed_date
 from marginlane.operators.allocation import round_preserving_total
+from marginlane.operators.common import smallest_k_joined, union_all
 from marginlane.operators.intervals import segment_lookup
 from marginlane.operators.staging import earliest_per_key
 
@@ -146,3 +147,31 @@ def test_rounding_keeps_each_pool_total(spark):
         rows = [(s, a) for p, s, a in data if p == pool]
         want = _brute_round(rows)
         assert {s: got[(pool, s)] for s, _ in rows} == want
+
+
+def test_smallest_k_joined_matches_brute_force(spark):
+    rng = random.Random(7)
+    rows = []
+    # one hot group holding most rows, several small ones, repeated values and nulls
+    for _ in range(3000):
+        rows.append(("hot", f"v{rng.randint(0, 900):04d}"))
+    for g in ("a", "b", "c"):
+        for _ in range(rng.randint(1, 5)):
+            rows.append((g, rng.choice(["x", "y", "y", None, "z"])))
+    rows.append(("only_null", None))
+    rows.append((None, "n1"))
+    rows.append((None, "n0"))
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = {r.g: r.v for r in smallest_k_joined(df, ["g"], "v", 3, salts=16).collect()}
+    expected = {}
+    for g in {g for g, _ in rows}:
+        vals = sorted({v for gg, v in rows if gg == g and v is not None})
+        if vals:
+            expected[g] = "|".join(vals[:3])
+    assert got == expected
+
+
+def test_union_all_keeps_every_row(spark):
+    frames = [spark.createDataFrame([(i, j) for j in range(i)], "i int, j int") for i in range(1, 8)]
+    got = sorted(tuple(r) for r in union_all(frames).collect())
+    assert got == sorted((i, j) for i in range(1, 8) for j in range(i))
