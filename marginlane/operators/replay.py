@@ -176,9 +176,8 @@ def run_log(load_runs: DataFrame) -> DataFrame:
         "source_object",
         "status",
         "started_at",
-        (F.unix_timestamp("completed_at") - F.unix_timestamp("started_at")).cast("bigint").alias(
-            "duration_seconds"
-        ),
+        # whole seconds elapsed, from the exact timestamps (not from their truncated seconds)
+        F.timestamp_diff("SECOND", "started_at", "completed_at").cast("bigint").alias("duration_seconds"),
         bronze_loss.cast("bigint").alias("bronze_loss"),
         silver_loss.cast("bigint").alias("silver_loss"),
         (F.coalesce("_runs", F.lit(0)) > 1).alias("repeated_payload"),
