@@ -117,8 +117,11 @@ def dq_date_parse_failures(spark: SparkSession, data_dir: str, params: RunParams
 
 
 def dq_register(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
-    """One row per data-quality rule with violations, exposure and status."""
-    return dq_register_for_run(_run(spark, data_dir, params))
+    """One row per data-quality rule with violations, exposure and status.
+
+    Six of the rules read the resolved identity, so it is checkpointed once.
+    """
+    return dq_register_for_run(_run(spark, data_dir, params).cut_lineage("resolved"))
 
 
 def dq_register_for_run(r: ProfitRun) -> DataFrame:

@@ -87,9 +87,10 @@ def month_close_summary(spark: SparkSession, data_dir: str, params: RunParams |
 
     The tables, the gates and the rule register are all planned over one
     shared run, so each sub-plan (silver, identity, cost, margin) is built
-    once and Spark can reuse its exchanges across the unioned counts.
+    once and Spark can reuse its exchanges across the unioned counts. The
+    resolved identity, read by most tables and controls, is checkpointed once.
     """
-    return _summary(ProfitRun(spark, data_dir, params))
+    return _summary(ProfitRun(spark, data_dir, params).cut_lineage("resolved"))
 
 
 def _summary(r: ProfitRun) -> DataFrame:
@@ -116,9 +117,9 @@ def run_month_close(
     Tables are written with overwrite under ``out_dir/<table>``, so rerunning
     the same period reproduces the same tables.
     """
-    r = ProfitRun(spark, data_dir, params)
-    p = r.params
     started = datetime.now(timezone.utc).replace(tzinfo=None)
+    r = ProfitRun(spark, data_dir, params).cut_lineage("resolved")
+    p = r.params
     tables = _tables(r)
     g = _gates(r).first()
     publish = g["identity_status"] != "FAIL" and not g["settlements_blocked"]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginlane.operators import catalog, costing, identity, margin, staging
 from marginlane.params import RunParams
+from marginlane.session import checkpoint_dir
 from marginlane.sources.tables import Feeds
 
 
@@ -116,6 +117,24 @@ class ProfitRun:
     def tx_columns(self) -> DataFrame:
         return self.tx.select(*margin.TX_COLUMNS)
 
+    def cut_lineage(self, *names: str) -> "ProfitRun":
+        """Materialise the named sub-plans once, as reliable checkpoints, for jobs that read them many times.
+
+        The files go to the shared folder the session names in
+        ``spark.checkpoint.dir``; lost executors then re-read them instead of
+        recomputing the joins behind them. Without that setting the plans are
+        left as they are.
+        """
+        folder = checkpoint_dir(self.spark)
+        if folder is None:
+            return self
+        sc = self.spark.sparkContext
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        for n in names:
+            setattr(self, n, getattr(self, n).checkpoint(eager=True))
+        return self
+
     def with_params(self, **changes) -> "ProfitRun":
         """A run over the same feeds with some parameters changed."""
         from dataclasses import replace

@@ -96,3 +96,25 @@ def test_replay_load_completes_the_table_once(spark, dirs):
         # the target holds the keys first loaded by the cutoff; the batch adds the rest exactly once
         assert early.count() + appended.count() == clean.count()
         assert appended.join(early, ["settlement_id", "source_row"], "left_semi").count() == 0
+
+
+def test_month_close_writes_what_it_reports_and_reruns_in_place(spark, small_dir):
+    import os
+    import tempfile
+
+    from marginlane.plans import month_close
+
+    out = tempfile.mkdtemp(prefix="close-", dir="/tmp")
+    first = {r.table_name: (r.rows, r.published) for r in month_close.run_month_close(spark, small_dir, out).collect()}
+    second = {r.table_name: (r.rows, r.published) for r in month_close.run_month_close(spark, small_dir, out).collect()}
+    assert first == second
+    for name, (rows, published) in first.items():
+        path = os.path.join(out, name)
+        if name in month_close.GOLD and not published:
+            assert not os.path.exists(path)
+            continue
+        assert spark.read.parquet(path).count() == rows, name
+    log = spark.read.parquet(os.path.join(out, "_run_log")).collect()
+    assert len(log) == 2
+    assert all(r.rows_written == sum(n for n, _ in first.values()) for r in log)
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == control_jobs.quarantine(spark, small_dir).count()
