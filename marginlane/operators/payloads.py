@@ -237,7 +237,13 @@ def _type_ok(expected: F.Column, observed: F.Column) -> F.Column:
 def payload_schema_drift(payloads: DataFrame, contracts: DataFrame) -> DataFrame:
     """Leaf key paths added, removed or type-shifted against the API contract in force."""
     versions = contract_versions(contracts).where(F.col("source_object") == "settlement_api")
-    env = payloads.select("payload_id", "window_start").withColumn("_obj", F.lit("settlement_api"))
+    # only payloads that parse as objects have a schema to compare; the rest are quarantined
+    env = (
+        parsed(payloads)
+        .where("is_object")
+        .select("payload_id", "window_start")
+        .withColumn("_obj", F.lit("settlement_api"))
+    )
     env = with_contract(env.withColumn("_rid", F.col("payload_id")), versions, "_obj", "window_start").where(
         F.col("contract_version").isNotNull()
     )
