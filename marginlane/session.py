@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime
 # sizes (a side only becomes a broadcast when its measured size is below the
@@ -63,3 +64,25 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new folder that the driver and all executors can reach.
+
+    It lies in the folder named by ``spark.checkpoint.dir``, or in the
+    warehouse folder where that is unset; no session setting is changed.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staging"
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def write_and_reread(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder as Parquet and return the stored table.
+
+    Later steps then read files instead of recomputing what lies before them,
+    also after an executor is lost.
+    """
+    spark = df.sparkSession
+    folder = new_shared_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
