@@ -25,6 +25,8 @@ NORMAL = bytes(
 )
 RAW_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
+MEGABYTE = 1 << 20
+
 FOUND = {
     "n_words": "bigint",
     "hit_spans": "array<struct<first:int,last:int>>",
@@ -122,7 +124,7 @@ def find_benchmark_text(
     spark = docs.sparkSession
     windows = write_and_reread(benchmark_windows(benchmark, words, item_col, text_col), "benchmark-windows")
     size = windows.agg(F.sum(F.length("window") + 100)).first()[0] or 0
-    blocks = int(size // (block_mb << 20)) + 1
+    blocks = int(size // (block_mb * MEGABYTE)) + 1
 
     carried = [c for c in docs.columns if c not in FOUND]
     out = docs.select(*carried, *(F.lit(None).cast(t).alias(c) for c, t in FOUND.items()))

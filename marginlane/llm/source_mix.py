@@ -12,7 +12,7 @@ up a tree of further buckets until one document per source remains.
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -89,6 +89,10 @@ def round_bucket(rows: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     return pd.DataFrame(out).reindex(columns=rows_in).astype({"extra": "Int32"})
 
 
+def rounder(seed: int, last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    return lambda rows: round_bucket(rows, seed, last)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -141,9 +145,7 @@ def mix_sources(
     rounded = None
     while True:
         last = width <= 1
-        level = write_and_reread(
-            level.groupBy("source", "bucket").applyInPandas(lambda rows, last=last: round_bucket(rows, seed, last), PAIRED), "rounded-fractions"
-        )
+        level = write_and_reread(level.groupBy("source", "bucket").applyInPandas(rounder(seed, last), PAIRED), "rounded-fractions")
         done = level.filter(F.col("extra").isNotNull())
         rounded = done if rounded is None else rounded.unionByName(done)
         if last:
