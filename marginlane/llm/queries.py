@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlane.llm.decontaminate import find_benchmark_text, judge
+from marginlane.llm.licences import find_licences
 from marginlane.llm.line_quality import MEASURES, judge_quality
 from marginlane.llm.near_duplicates import near_duplicates
+from marginlane.llm.page_text import extract_page_text
+from marginlane.llm.pseudonyms import replace_private_values
 from marginlane.llm.repeated_bytes import remove_repeated_bytes
 from marginlane.llm.repeated_passages import remove_repeated_passages
 from marginlane.llm.source_mix import mix_sources
@@ -57,6 +60,12 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that every document is, and those that its lines name."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_licences(docs).select("doc_id", "whole_licence", "licences")
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -68,6 +77,21 @@ def token_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_records(read_table(spark, data_dir, "documents"))
 
 
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal numbers, dates and mail names.
+
+    The key comes from ``PSEUDONYM_KEY``; without one, a fixed key gives
+    pseudonyms that anyone can reverse.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_private_values(docs, os.environ.get("PSEUDONYM_KEY", "no secret"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_page_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def document_records(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write documents as token records to ``folder`` (a new shared one by default) and return their index."""
     folder = folder or new_shared_folder(docs.sparkSession, "token-records")
