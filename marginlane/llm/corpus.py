@@ -27,3 +27,10 @@ def set_aside(docs: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[st
 def bring_back(df: DataFrame, columns: list[str], moved: dict[str, str]) -> DataFrame:
     """The given input columns under their first names and in their first order."""
     return df.select(*(F.col(f"`{moved.get(c, c)}`").alias(c) for c in columns))
+
+
+def row_key(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """A 64-bit key of each different row: its id, or a hash of id and text if ids are null or repeat."""
+    ids = docs.groupBy(F.col(id_col).cast("bigint").alias("id")).count()
+    usable = ids.agg(F.coalesce(F.bool_and(F.col("id").isNotNull() & (F.col("count") == 1)), F.lit(True))).first()[0]
+    return F.col(id_col).cast("bigint") if usable else F.xxhash64(id_col, text_col)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlane.llm.corpus import set_aside
+from marginlane.llm.corpus import row_key, set_aside
 from marginlane.llm.fingerprints import byte_symbols
 from marginlane.llm.repeats import Repeats, covered, repeated_windows
 
@@ -28,8 +28,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, id_col: str = "doc
     ``_input_<n>_<name>``.
     """
     docs, _ = set_aside(docs, ["n_bytes", "n_removed", "n_spans", "kept", "_key", "doc", "spans"])
-    docs = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.col(text_col)))
-    how = Repeats(byte_symbols, window, span=window // 2, gram=min(16, window // 4))
+    docs = docs.withColumn("_key", row_key(docs, id_col, text_col))
+    how = Repeats(byte_symbols, window, span=window // 4, gram=min(16, window // 8))
     texts = docs.select(F.col("_key").alias("doc"), F.lit(0).cast("bigint").alias("rank"), F.col(text_col).alias("text"))
 
     @F.pandas_udf(CUT)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlane.llm.corpus import WORD, set_aside
+from marginlane.llm.corpus import WORD, row_key, set_aside
 from marginlane.llm.fingerprints import word_symbols
 from marginlane.llm.repeats import Repeats, covered, repeated_windows
 
@@ -37,7 +37,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     ``_input_<n>_<name>``.
     """
     docs, _ = set_aside(docs, ["n_words", "n_removed", "kept", "_key", "doc", "spans"])
-    docs = docs.withColumn("_key", F.xxhash64(F.col(id_col), F.col(text_col)))
+    docs = docs.withColumn("_key", row_key(docs, id_col, text_col))
     how = Repeats(word_symbols, window, span=window // 2, gram=min(3, window // 4), earlier=True)
     rank = F.coalesce(F.col(id_col).cast("bigint"), F.lit((1 << 63) - 1))
     texts = docs.select(F.col("_key").alias("doc"), rank.alias("rank"), F.col(text_col).alias("text"))

@@ -32,9 +32,11 @@ from marginlane.session import write_and_reread
 
 SUFFIX = "t1 bigint, t2 bigint, rank bigint, doc bigint, at int, first int, last int"
 FOUND = SUFFIX + ", repeated boolean, near boolean, edge boolean"
+ORDER = ("t1", "t2", "rank", "doc", "at")
 TYPES = {"bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
 ALL = (1 << 31) - 1  # as the last start of a range: all windows of the text
 ROWS_PER_TASK = 1_000_000
+SAMPLE_PER_TASK, LARGEST_SAMPLE = 1000, 1_000_000  # suffixes from which the splitters are chosen
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -142,9 +144,38 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iter
         yield pa.RecordBatch.from_arrays([pa.array(c[k]) for c in (*cols, repeated, near, edge)], schema=arrow_schema(FOUND))
 
 
-def look_up(suffixes: DataFrame, rows: int, earlier: bool, name: str) -> DataFrame:
-    """Deal suffixes by sampled splitters, sort each range and settle what meets at the edges of ranges."""
-    dealt = suffixes.repartitionByRange(rows // ROWS_PER_TASK + 1, "t1", "t2", "rank", "doc", "at")
+def range_of(keys: list[np.ndarray], splitters: list[np.ndarray]) -> np.ndarray:
+    """Number of splitters below each row."""
+    low, high = (np.searchsorted(splitters[0], keys[0], side) for side in ("left", "right"))
+    tied = np.flatnonzero(low != high)  # these share their leading token with a splitter
+    if len(tied):
+        order = multikey_order([np.concatenate([k[tied], s]) for k, s in zip(keys, splitters)])
+        low[tied[order[order < len(tied)]]] = np.cumsum(order >= len(tied))[order < len(tied)]
+    return low
+
+
+def look_up(docs: DataFrame, sampled: Callable, suffixes_of: Callable, rows: int, earlier: bool, name: str) -> DataFrame:
+    """Deal the suffixes of ``docs`` by sampled splitters, sort each range and settle what meets at the edges of ranges.
+
+    ``sampled`` gives a share of the documents; the sample decides only how evenly ranges are filled.
+    """
+    tasks = rows // ROWS_PER_TASK + 1
+    splitters = [np.zeros(0, np.int64)] * 5
+    if tasks > 1:
+        share = min(1.0, min(SAMPLE_PER_TASK * tasks, LARGEST_SAMPLE) / rows)
+        sample = sampled(share).mapInArrow(suffixes_of, SUFFIX).select(*ORDER).toArrow()
+        if sample.num_rows:
+            keys = [c.to_numpy() for c in sample.columns]
+            picked = multikey_order(keys)[np.linspace(0, sample.num_rows, tasks + 1)[1:-1].astype(int)]
+            splitters = [k[picked] for k in keys]
+    shared = docs.sparkSession.sparkContext.broadcast(splitters)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in suffixes_of(batches):
+            part = range_of([batch.column(c).to_numpy() for c in ORDER], shared.value)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part.astype(np.int32))], [*batch.schema.names, "part"])
+
+    dealt = docs.mapInArrow(deal, f"{SUFFIX}, part int").repartitionById(tasks, F.col("part")).drop("part")
     found = write_and_reread(dealt.mapInArrow(lambda b: compare_neighbours(b, earlier), FOUND), name)
     run = Window.partitionBy("t1", "t2")  # a few rows for each range
     place = F.struct("doc", "at")
@@ -180,8 +211,8 @@ def repeated_windows(docs: DataFrame, how: Repeats) -> DataFrame:
 
     texts = docs.select("doc", "rank", F.col("text").cast("binary").alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    anchors = texts.mapInArrow(lambda b: each(b, how.anchored), SUFFIX)
-    found = look_up(anchors, 2 * size // (how.span - how.gram), how.earlier, "anchored-suffixes")
+    some = lambda share: texts.sample(share, seed=1)
+    found = look_up(texts, some, lambda b: each(b, how.anchored), 2 * size // (how.span - how.gram), how.earlier, "anchored-suffixes")
 
     spans = F.collect_list(F.struct("first", "last"))
     open_ranges = found.filter("near and not repeated" if how.earlier else "near").groupBy("doc").agg(
@@ -189,8 +220,8 @@ def repeated_windows(docs: DataFrame, how: Repeats) -> DataFrame:
     )
     open_ranges = write_and_reread(open_ranges, "open-ranges")
     n_open = open_ranges.agg(F.sum("n")).first()[0] or 0
-    windows = texts.join(open_ranges.drop("n"), "doc").mapInArrow(lambda b: each(b, dense), SUFFIX)
-    single = look_up(windows, n_open, how.earlier, "single-windows")
+    with_ranges = lambda part: part.join(open_ranges.drop("n"), "doc")
+    single = look_up(with_ranges(texts), lambda share: with_ranges(some(share)), lambda b: each(b, dense), n_open, how.earlier, "single-windows")
 
     every = found.filter("repeated").select("doc", "first", "last").unionByName(single.filter("repeated").select("doc", "first", "last"))
     if not how.earlier:  # rows alike in id and text share a key, and each repeats the other

@@ -31,7 +31,8 @@ def spans_left(n, window, repeated):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_bytes_match_brute_force(spark, seed):
+def test_repeated_bytes_match_brute_force(spark, monkeypatch, seed):
+    monkeypatch.setattr("marginlane.llm.repeats.ROWS_PER_TASK", 500)  # many ranges
     rows, window = made_up_texts(seed), 40
     places = defaultdict(int)
     raw = [(t or "").encode() for _, t, _ in rows]
@@ -50,7 +51,8 @@ def test_repeated_bytes_match_brute_force(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_passages_match_brute_force(spark, seed):
+def test_repeated_passages_match_brute_force(spark, monkeypatch, seed):
+    monkeypatch.setattr("marginlane.llm.repeats.ROWS_PER_TASK", 150)
     rows, window = made_up_texts(seed), 12
     first = {}
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for _, t, _ in rows]
