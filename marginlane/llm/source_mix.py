@@ -98,7 +98,7 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     most: float = 3,
     seed: int = 17,
-    bucket_rows: int = 20_000,
+    bucket_rows: int = 2_000,
     fan_in: int = 64,
     id_col: str = "doc_id",
     source_col: str = "source",
