@@ -83,7 +83,10 @@ def resolve_identity(
     )
     # The prefix sheet is small in practice, but its size is not bounded by
     # anything; adaptive execution broadcasts it only once it is measured.
-    pre = prefixes.select(norm_key("prefix").alias("_prefix"), F.col("brand").alias("_prebrand"))
+    # Prefixes that differ only in case or blanks are one; the latest in force names the brand.
+    pre = prefixes.groupBy(norm_key("prefix").alias("_prefix")).agg(
+        F.max_by("brand", F.struct("effective_from", "brand")).alias("_prebrand")
+    )
 
     s = silver.withColumn(
         "_jk",

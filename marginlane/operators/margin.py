@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlane.functions import SOLD_TYPES, month_of, ratio, zero_if_null
-from marginlane.operators.common import attach_one_row
+from marginlane.operators.common import attach_one_row, union_all
 
 TX_COLUMNS = [
     "settlement_id",
@@ -191,21 +191,24 @@ def daily_sku_profitability(tx: DataFrame) -> DataFrame:
 
 
 def profitability_rollup(tx: DataFrame) -> DataFrame:
-    """SKU, brand subtotal and grand total rows in one ``rollup`` (one shuffle).
+    """SKU, brand subtotal and grand total rows, each labelled by level.
 
-    ``grouping_id`` tells the levels apart, so a null brand at SKU or brand
-    level is never confused with the total row.
+    Brands and the total are summed from the SKU rows. The total is a global
+    aggregate, so it is there for an empty period too.
     """
-    g = tx.rollup("brand", "canonical_sku").agg(
-        F.grouping_id().alias("_gid"),
-        F.sum("net_sales").alias("net_sales"),
-        F.sum("quantity").cast("bigint").alias("net_units"),
-        F.sum("landed_cogs").alias("landed_cogs"),
-        F.sum("contribution_margin").alias("contribution_margin"),
+    sums = ("net_sales", "net_units", "landed_cogs", "contribution_margin")
+    add = [F.sum(c).alias(c) for c in sums]
+    sku = tx.withColumnRenamed("quantity", "net_units").groupBy("brand", "canonical_sku").agg(*add)
+    none = F.lit(None).cast("string")
+    g = union_all(
+        [
+            sku.withColumn("level", F.lit("SKU")),
+            sku.groupBy("brand").agg(*add).select("brand", none.alias("canonical_sku"), *sums, F.lit("BRAND").alias("level")),
+            sku.agg(*add).select(none.alias("brand"), none.alias("canonical_sku"), *sums, F.lit("TOTAL").alias("level")),
+        ]
     )
-    level = F.when(F.col("_gid") == 0, "SKU").when(F.col("_gid") == 1, "BRAND").otherwise("TOTAL")
     return g.select(
-        level.alias("level"),
+        "level",
         "brand",
         "canonical_sku",
         F.coalesce("net_sales", F.lit(0.0)).alias("net_sales"),

@@ -55,7 +55,10 @@ def write_bronze_payloads(landed: DataFrame, path: str) -> None:
 
 
 def _num(v, path):
-    return F.try_variant_get(v, path, "double")
+    """A finite number, or text that holds one; else null (a boolean is no number)."""
+    number = F.try_variant_get(v, path, "double")
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.when((kind != "BOOLEAN") & (F.abs(number) < float("inf")), number)
 
 
 def tolerant_extract(payloads: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def tolerant_extract(payloads: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.report_id", "string").alias("report_id"),
         F.try_to_date(F.try_variant_get(v, "$.posted_date", "string"), "yyyy-MM-dd").alias("posted_date"),
         F.try_variant_get(v, "$.sku", "string").alias("sku"),
-        F.try_variant_get(v, "$.quantity", "int").alias("quantity"),
+        F.when(_num(v, "$.quantity").isNotNull(), F.try_variant_get(v, "$.quantity", "int")).alias("quantity"),
         _num(v, "$.amount.value").alias("amount_value"),
         F.try_variant_get(v, "$.amount.currency", "string").alias("currency"),
         _num(v, "$.fees.referral").alias("fee_referral"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,11 @@ LEDGER_CATEGORIES = [
 ]
 
 
+# Totals are summed and compared as decimals: a difference of exactly one cent is within tolerance.
+MONEY = "decimal(28,6)"
+CENT = Decimal("0.01")
+
+
 def ledger_reconciliation(silver: DataFrame, ledger: DataFrame) -> DataFrame:
     """Settlement totals vs general-ledger postings per account, month and category.
 
@@ -35,9 +42,9 @@ def ledger_reconciliation(silver: DataFrame, ledger: DataFrame) -> DataFrame:
     s = silver.where(F.col("posted_date").isNotNull())
     structs = []
     for cat, col, ttype, _gl in LEDGER_CATEGORIES:
-        amt = zero_if_null(col)
+        amt = zero_if_null(col).cast(MONEY)
         if ttype is not None:
-            amt = F.when(F.col("transaction_type") == ttype, amt).otherwise(F.lit(0.0))
+            amt = F.when(F.col("transaction_type") == ttype, amt).otherwise(F.lit(0).cast(MONEY))
         structs.append(F.struct(F.lit(cat).alias("category"), amt.alias("amount")))
     settle = (
         s.select("account_id", month_of("posted_date").alias("month"), F.inline(F.array(*structs)))
@@ -49,18 +56,19 @@ def ledger_reconciliation(silver: DataFrame, ledger: DataFrame) -> DataFrame:
         ledger.withColumn("category", gl_map[F.trim("gl_account")])
         .where(F.col("category").isNotNull())
         .groupBy("account_id", month_of("posting_date").alias("month"), "category")
-        .agg(F.sum("amount").cast("double").alias("ledger_amount"))
+        .agg(F.sum("amount").alias("ledger_amount"))
     )
     j = settle.join(led, ["account_id", "month", "category"], "full_outer")
-    delta = F.coalesce("ledger_amount", F.lit(0.0)) - F.coalesce("settlement_amount", F.lit(0.0))
+    settled, posted = (F.coalesce(c, F.lit(0).cast(MONEY)) for c in ("settlement_amount", "ledger_amount"))
+    delta = posted - settled
     return j.select(
         "account_id",
         "month",
         "category",
-        F.coalesce("settlement_amount", F.lit(0.0)).alias("settlement_amount"),
-        F.coalesce("ledger_amount", F.lit(0.0)).alias("ledger_amount"),
-        delta.alias("delta"),
-        F.when(F.abs(delta) <= 0.01, "MATCH").otherwise("BREAK").alias("status"),
+        settled.cast("double").alias("settlement_amount"),
+        posted.cast("double").alias("ledger_amount"),
+        delta.cast("double").alias("delta"),
+        F.when(F.abs(delta) <= CENT, "MATCH").otherwise("BREAK").alias("status"),
     )
 
 
@@ -79,10 +87,10 @@ def gold_silver_reconciliation(resolved: DataFrame, brand: DataFrame, start: str
     }
     resolved_flag = F.col("canonical_sku").isNotNull()
     silver = sold.agg(
-        *[F.coalesce(F.sum(F.when(resolved_flag, e)), F.lit(0.0)).alias(f"s_{m}") for m, e in measures.items()],
-        *[F.coalesce(F.sum(F.when(~resolved_flag, e)), F.lit(0.0)).alias(f"x_{m}") for m, e in measures.items()],
+        *[F.coalesce(F.sum(F.when(resolved_flag, e.cast(MONEY))), F.lit(0).cast(MONEY)).alias(f"s_{m}") for m, e in measures.items()],
+        *[F.coalesce(F.sum(F.when(~resolved_flag, e.cast(MONEY))), F.lit(0).cast(MONEY)).alias(f"x_{m}") for m, e in measures.items()],
     )
-    gold = brand.agg(*[F.coalesce(F.sum(m).cast("double"), F.lit(0.0)).alias(f"g_{m}") for m in GOLD_MEASURES])
+    gold = brand.agg(*[F.coalesce(F.sum(F.col(m).cast(MONEY)), F.lit(0).cast(MONEY)).alias(f"g_{m}") for m in GOLD_MEASURES])
     one = attach_one_row(silver, gold)
     rows = one.select(
         F.inline(
@@ -99,14 +107,14 @@ def gold_silver_reconciliation(resolved: DataFrame, brand: DataFrame, start: str
             )
         )
     )
-    delta = F.col("gold_amount") - F.col("silver_amount")
+    delta = F.round(F.col("gold_amount") - F.col("silver_amount"), 4)
     return rows.select(
         "measure",
-        "silver_amount",
-        "gold_amount",
-        delta.alias("delta"),
-        "excluded_amount",
-        F.when(F.abs(delta) <= 0.01, "PASS").otherwise("FAIL").alias("status"),
+        F.col("silver_amount").cast("double").alias("silver_amount"),
+        F.col("gold_amount").cast("double").alias("gold_amount"),
+        delta.cast("double").alias("delta"),
+        F.col("excluded_amount").cast("double").alias("excluded_amount"),
+        F.when(F.abs(delta) <= CENT, "PASS").otherwise("FAIL").alias("status"),
     )
 
 
@@ -122,16 +130,17 @@ def closed_period_changes(tx: DataFrame, as_of_1: str, as_of_2: str, materiality
     g = tx.groupBy("month", "brand").agg(
         F.count_if(t1).alias("_n1"),
         F.count_if(t2).alias("_n2"),
-        F.coalesce(F.sum(F.when(t1, F.col("net_sales"))), F.lit(0.0)).alias("net_sales_1"),
-        F.coalesce(F.sum(F.when(t2, F.col("net_sales"))), F.lit(0.0)).alias("net_sales_2"),
-        F.coalesce(F.sum(F.when(t1, F.col("contribution_margin"))), F.lit(0.0)).alias("contribution_margin_1"),
-        F.coalesce(F.sum(F.when(t2, F.col("contribution_margin"))), F.lit(0.0)).alias("contribution_margin_2"),
+        F.coalesce(F.sum(F.when(t1, F.col("net_sales").cast(MONEY))), F.lit(0).cast(MONEY)).alias("net_sales_1"),
+        F.coalesce(F.sum(F.when(t2, F.col("net_sales").cast(MONEY))), F.lit(0).cast(MONEY)).alias("net_sales_2"),
+        F.coalesce(F.sum(F.when(t1, F.col("contribution_margin").cast(MONEY))), F.lit(0).cast(MONEY)).alias("contribution_margin_1"),
+        F.coalesce(F.sum(F.when(t2, F.col("contribution_margin").cast(MONEY))), F.lit(0).cast(MONEY)).alias("contribution_margin_2"),
     )
     month_end = F.last_day(F.to_date(F.concat(F.col("month"), F.lit("-01"))))
     closed = month_end < F.to_date(F.lit(as_of_1).cast("timestamp"))
-    changed = (F.abs(F.col("net_sales_2") - F.col("net_sales_1")) > materiality) | (
-        F.abs(F.col("contribution_margin_2") - F.col("contribution_margin_1")) > materiality
-    )
+    limit = F.lit(str(materiality)).cast(MONEY)
+    changed = F.lit(False)
+    for c in ("net_sales", "contribution_margin"):
+        changed |= F.round(F.abs(F.col(f"{c}_2") - F.col(f"{c}_1")), 4) > limit
     kind = (
         F.when((F.col("_n1") == 0) & (F.col("_n2") > 0), "NEW")
         .when((F.col("_n1") > 0) & (F.col("_n2") == 0), "REMOVED")
@@ -142,10 +151,7 @@ def closed_period_changes(tx: DataFrame, as_of_1: str, as_of_2: str, materiality
         .select(
             "month",
             "brand",
-            "net_sales_1",
-            "net_sales_2",
-            "contribution_margin_1",
-            "contribution_margin_2",
+            *(F.col(f"{c}_{i}").cast("double").alias(f"{c}_{i}") for c in ("net_sales", "contribution_margin") for i in (1, 2)),
             kind.alias("change_type"),
         )
     )

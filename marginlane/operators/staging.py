@@ -50,12 +50,14 @@ SETTLEMENT_CONTENT = [
 
 
 def earliest_per_key(df: DataFrame, keys: list[str], ts: str = "_loaded_at") -> DataFrame:
-    """One row per key: the copy with the earliest ``ts`` (replays collapse)."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.min_by(F.struct(*df.columns), F.col(ts)).alias("_r"))
-        .select("_r.*")
-    )
+    """One row per key: the copy with the earliest ``ts`` (replays collapse).
+
+    Rows of equal key and ``ts`` are copies, so each column is picked by itself
+    and Spark reads and shuffles only those that are used.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(*(F.min_by(c, ts).alias(c) for c in rest))
+    return picked.select(*df.columns)
 
 
 def content_hash(cols: list[str]) -> F.Column:

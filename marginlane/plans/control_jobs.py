@@ -158,10 +158,10 @@ def gold_silver_reconciliation(spark: SparkSession, data_dir: str, params: RunPa
 
 
 def _span_run(spark, data_dir, params, end: str | None = None) -> ProfitRun:
+    """A run over all lines posted up to ``end``, or over all lines with a date."""
     p = params or RunParams()
-    start, span_end = p.data_span
     return ProfitRun(spark, data_dir, p).with_params(
-        period_start=start, period_end=end or span_end, cost_cutoff=p.cutoff
+        period_start="0001-01-01", period_end=end or "9999-12-31", cost_cutoff=p.cutoff
     )
 
 

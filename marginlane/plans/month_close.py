@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlane.operators import drift, inventory, margin, refunds
+from marginlane.operators import drift, inventory, margin, refunds, staging
 from marginlane.operators.common import attach_one_row, union_all
 from marginlane.params import RunParams
 from marginlane.plans import control_jobs
@@ -44,7 +44,9 @@ def month_close_tables(spark: SparkSession, data_dir: str, params: RunParams | N
 def _tables(r: ProfitRun) -> dict[str, DataFrame]:
     p = r.params
     return {
-        "settlement_clean": r.settlement_clean,
+        "settlement_clean": r.settlement_silver.select(
+            *staging.SETTLEMENT_CLEAN_COLUMNS, "_source_record_key", "_row_hash"
+        ),
         "purchase_order_clean": r.po_clean,
         "dim_product": r.dim_product,
         "landed_unit_cost": r.landed_unit_cost,
@@ -114,8 +116,8 @@ def run_month_close(
 ) -> DataFrame:
     """Write silver and control tables, gold tables only when gates pass, and a run-log row.
 
-    Tables are written with overwrite under ``out_dir/<table>``, so rerunning
-    the same period reproduces the same tables.
+    Each table has a partition ``closed_to=<period end>`` that a rerun of the
+    period replaces; other periods stay as they are.
     """
     started = datetime.now(timezone.utc).replace(tzinfo=None)
     r = ProfitRun(spark, data_dir, params).cut_lineage("resolved")
@@ -124,11 +126,11 @@ def run_month_close(
     g = _gates(r).first()
     publish = g["identity_status"] != "FAIL" and not g["settlements_blocked"]
     q = control_jobs.quarantine(spark, data_dir, params)
-    q.write.mode("overwrite").partitionBy("rule").parquet(f"{out_dir}/quarantine")
+    q.write.mode("overwrite").partitionBy("rule").parquet(f"{out_dir}/quarantine/closed_to={p.period_end}")
     for name, df in tables.items():
         if name in GOLD and not publish:
             continue
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}/closed_to={p.period_end}")
     summary = _summary(r)
     log = summary.agg(
         F.lit(p.period_start).alias("period_start"),
@@ -136,7 +138,7 @@ def run_month_close(
         F.lit(started).alias("started_at"),
         F.current_timestamp().alias("completed_at"),
         F.lit(publish).alias("gold_published"),
-        F.sum("rows").alias("rows_written"),
+        F.sum(F.when(F.lit(publish) | ~F.col("table_name").isin(*GOLD), F.col("rows"))).alias("rows_written"),
     )
     log.write.mode("append").parquet(f"{out_dir}/_run_log")
     return summary
@@ -166,7 +168,8 @@ MODEL_DEPENDENCIES = [
 def publish_gate(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """Per model: PUBLISH, WARN or BLOCK, with the reasons.
 
-    BLOCK when an upstream feed has blocking drift or the identity gate fails
+    BLOCK when an upstream feed has blocking drift or no header was received
+    for it, so that nothing is known of its schema, or when the identity gate fails
     for a model that needs it; WARN when an upstream feed has warning drift
     events; otherwise PUBLISH.
     """
@@ -182,7 +185,7 @@ def publish_gate(spark: SparkSession, data_dir: str, params: RunParams | None =
         dg, "source_object", "left"
     )
     by_model = per_src.groupBy("model", "needs_identity").agg(
-        F.array_sort(F.collect_set(F.when(F.col("status") == "BLOCK", F.col("source_object")))).alias(
+        F.array_sort(F.collect_set(F.when(F.coalesce("status", F.lit("BLOCK")) == "BLOCK", F.col("source_object")))).alias(
             "blocking_sources"
         ),
         F.array_sort(

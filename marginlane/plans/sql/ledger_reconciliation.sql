@@ -6,7 +6,7 @@ SELECT
     coalesce(s.settlement_amount, 0) AS settlement_amount,
     coalesce(l.ledger_amount, 0) AS ledger_amount,
     coalesce(l.ledger_amount, 0) - coalesce(s.settlement_amount, 0) AS delta,
-    CASE WHEN abs(coalesce(l.ledger_amount, 0) - coalesce(s.settlement_amount, 0)) <= 0.01 THEN 'MATCH'
+    CASE WHEN round(abs(coalesce(l.ledger_amount, 0) - coalesce(s.settlement_amount, 0)), 4) <= 0.01 THEN 'MATCH'
          ELSE 'BREAK' END AS status
 FROM _ledger_settlement_side s
 FULL OUTER JOIN _ledger_gl_side l

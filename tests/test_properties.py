@@ -109,12 +109,13 @@ def test_month_close_writes_what_it_reports_and_reruns_in_place(spark, small_dir
     second = {r.table_name: (r.rows, r.published) for r in month_close.run_month_close(spark, small_dir, out).collect()}
     assert first == second
     for name, (rows, published) in first.items():
-        path = os.path.join(out, name)
+        path = os.path.join(out, name, "closed_to=2026-06-30")
         if name in month_close.GOLD and not published:
             assert not os.path.exists(path)
             continue
         assert spark.read.parquet(path).count() == rows, name
     log = spark.read.parquet(os.path.join(out, "_run_log")).collect()
     assert len(log) == 2
-    assert all(r.rows_written == sum(n for n, _ in first.values()) for r in log)
+    written = sum(n for name, (n, published) in first.items() if published or name not in month_close.GOLD)
+    assert all(r.rows_written == written for r in log)
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() == control_jobs.quarantine(spark, small_dir).count()
