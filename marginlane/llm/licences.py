@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlane.llm.corpus import set_aside
+from marginlane.llm.line_quality import let
 
 # Words that licence texts spell in either way.
 SPELLINGS = {
@@ -81,22 +82,28 @@ KNOWN = (
 )
 
 
-def canonical_digest(text: Column) -> Column:
-    """Digest of a text without copyright lines, in one case, spacing and spelling."""
+def canonical_texts(text: Column) -> Column:
+    """The canonical forms of a whole text and, after it, of its lines; both come from one pass over the text."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[^a-z0-9\n]*(?:copyright[ \t:]+(?:\(c\)|©|[0-9]{4}|by )|\(c\)|©)[^\n]*$", " ")
-    plain = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    spelled = plain
-    for variant, usual in SPELLINGS.items():
-        spelled = F.regexp_replace(spelled, rf"\b{variant}", usual)
-    # few texts hold a variant, and only those go through all replacements
-    return F.sha2(F.when(plain.rlike(rf"\b(?:{'|'.join(SPELLINGS)})"), spelled).otherwise(plain), 256)
+    patterns = {variant.replace(" ", "[ \n]+"): usual for variant, usual in SPELLINGS.items()}
+
+    def spelled(plain: Column) -> Column:
+        usual = plain
+        for variant, word in patterns.items():
+            usual = F.regexp_replace(usual, rf"\b{variant}", word)
+        # few texts hold a variant, and only those go through all replacements
+        return F.when(plain.rlike(rf"\b(?:{'|'.join(patterns)})"), usual).otherwise(plain)
+
+    plain = let(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), spelled)
+    lines = F.filter(F.transform(F.split(plain, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    return let(lines, lambda x: F.concat(F.array(F.array_join(x, " ")), x))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``digest`` and ``licence`` of the known texts."""
     rows = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in KNOWN))
     texts = spark.range(1).select(F.explode(rows).alias("k")).select("k.*")
-    return texts.select(canonical_digest(F.col("text")).alias("digest"), "licence").distinct()
+    return texts.select(F.sha2(canonical_texts(F.col("text"))[0], 256).alias("digest"), "licence").distinct()
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,10 +118,9 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     docs, _ = set_aside(docs, ["whole_licence", "licences", "_key", "digest", "licence"])
     docs = docs.withColumn("_key", F.xxhash64(id_col, text_col))
     known = known_licences(docs.sparkSession) if known is None else known
-    parts = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col(text_col).alias("text"))), F.transform(F.split(text_col, "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))
-    texts = docs.filter(F.col(text_col).isNotNull()).select("_key", F.explode(parts).alias("p")).select("_key", "p.*")
+    texts = docs.filter(F.col(text_col).isNotNull()).select("_key", F.posexplode(canonical_texts(F.col(text_col))).alias("part", "text"))
     found = (
-        texts.select("_key", "whole", canonical_digest(F.col("text")).alias("digest")).join(known, "digest")
-        .groupBy("_key").agg(F.max(F.when(F.col("whole"), F.col("licence"))).alias("whole_licence"), F.array_sort(F.collect_set("licence")).alias("licences"))
+        texts.select("_key", "part", F.sha2("text", 256).alias("digest")).join(known, "digest")
+        .groupBy("_key").agg(F.max(F.when(F.col("part") == 0, F.col("licence"))).alias("whole_licence"), F.array_sort(F.collect_set("licence")).alias("licences"))
     )
     return docs.join(found, "_key", "left").withColumn("licences", F.coalesce("licences", F.array().cast("array<string>"))).drop("_key")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlane.llm.corpus import BLANKS, WORD, bring_back, set_aside
+from marginlane.session import write_and_reread
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 SYMBOLS = "#*$%&|<>"
@@ -103,9 +104,12 @@ def judge_quality(
     return judged.withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("n_words")))
 
 
-def keep_good_text(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def keep_good_text(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text", **options) -> DataFrame:
     """The documents kept, without their template lines, in their own columns."""
     own, moved = set_aside(docs, [*MEASURES, "kept", "n_template_words", "_key", "_lines", "_m", "_lost"])
-    judged = judge_quality(own, text_col=text_col, **options).filter("kept")
+    # stored, so that a filter on the verdict doesn't measure every text again
+    verdicts = write_and_reread(judge_quality(own, id_col=id_col, host_col=host_col, text_col=text_col, **options).select("_key", "kept", "_lines"), "quality-verdicts")
+    own = own.withColumn("_key", F.xxhash64(id_col, host_col, text_col))
+    judged = own.join(verdicts.filter("kept").dropDuplicates(["_key"]), "_key")
     rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_lines", line_key(line))), "\n")
     return bring_back(judged.withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(rest)), docs.columns, moved)
