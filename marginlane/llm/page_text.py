@@ -222,10 +222,10 @@ def extract_page_text(pages: DataFrame, model: PageModel | None = None, html_col
     """
     pages, moved = set_aside(pages, ["text", "n_chars"])
     html_col = moved.get(html_col, html_col)
-    shared = pages.sparkSession.sparkContext.broadcast(model or train_page_model(layout_pages(pages.sparkSession)))
+    known = model or train_page_model(layout_pages(pages.sparkSession))
 
     @F.pandas_udf("string")
     def main_text(html: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.text(h) if h else "" for h in html], dtype=object)
+        return pd.Series([known.text(h) if h else "" for h in html], dtype=object)
 
     return pages.withColumn("text", main_text(html_col)).withColumn("n_chars", F.length("text").cast("bigint"))

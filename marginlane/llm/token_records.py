@@ -30,9 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-HEAD = struct.Struct("<QI")
-OWNER = struct.Struct("<BqB")
-CHECK = struct.Struct("<I")
+HEAD = "<QI"
+OWNER = "<BqB"
+CHECK = "<I"
 MARK = "\x00"
 INDEX = "part string, record int, doc_id bigint, offset bigint, length bigint, part_start bigint, n_tokens bigint, ids_crc32 bigint"
 
@@ -53,22 +53,22 @@ def masked(crc: int) -> int:
 
 def frame(doc_id: int | None, ids: bytes, width: int) -> bytes:
     """One record."""
-    payload = OWNER.pack(doc_id is not None, doc_id or 0, width) + ids
+    payload = struct.pack(OWNER, doc_id is not None, doc_id or 0, width) + ids
     length = struct.pack("<Q", len(payload))
-    return b"".join((length, CHECK.pack(masked(zlib.crc32(length))), payload, CHECK.pack(masked(zlib.crc32(payload))), b"\n"))
+    return b"".join((length, struct.pack(CHECK, masked(zlib.crc32(length))), payload, struct.pack(CHECK, masked(zlib.crc32(payload))), b"\n"))
 
 
 def unframe(data: memoryview, at: int = 0) -> Iterator[tuple[int, int, int | None, np.ndarray]]:
     """(offset, length, document id, token ids) of the records of a file, checksums verified."""
     while at < len(data):
-        length, check = HEAD.unpack_from(data, at)
-        start, end = at + HEAD.size, at + HEAD.size + length
+        length, check = struct.unpack_from(HEAD, data, at)
+        start, end = at + struct.calcsize(HEAD), at + struct.calcsize(HEAD) + length
         if masked(zlib.crc32(data[at : at + 8])) != check:
             raise ValueError(f"damaged length at offset {at}")
-        if masked(zlib.crc32(data[start:end])) != CHECK.unpack_from(data, end)[0]:
+        if masked(zlib.crc32(data[start:end])) != struct.unpack_from(CHECK, data, end)[0]:
             raise ValueError(f"damaged payload at offset {at}")
-        has_id, doc_id, width = OWNER.unpack_from(data, start)
-        yield at, end + 5 - at, doc_id if has_id else None, np.frombuffer(data[start + OWNER.size : end], f"<u{width}")
+        has_id, doc_id, width = struct.unpack_from(OWNER, data, start)
+        yield at, end + 5 - at, doc_id if has_id else None, np.frombuffer(data[start + struct.calcsize(OWNER) : end], f"<u{width}")
         at = end + 5
 
 
