@@ -7,6 +7,7 @@ params=None) -> DataFrame``, lazily planned.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginlane.operators import (
     drift,
@@ -184,6 +185,19 @@ def volume_vs_baseline(spark: SparkSession, data_dir: str, params: RunParams | N
     return reconcile.volume_vs_baseline(_run(spark, data_dir, params).settlement_silver)
 
 
+def quarantine_po_dates(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Purchase-order lines whose date is present but can't be read, with the cost exposed."""
+    unread = F.col("po_date").isNull() & (F.trim("po_date_raw") != "")
+    return _run(spark, data_dir, params).po_silver.where(unread).select(
+        "_source_file",
+        "source_row",
+        "po_number",
+        F.col("po_date_raw").alias("raw_po_date"),
+        "sku",
+        F.abs(F.col("total_cost").cast("double")).alias("exposure"),
+    )
+
+
 # ---- replay and dedup ---------------------------------------------------------------
 def business_duplicates(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """Identical settlement content under different source record keys."""

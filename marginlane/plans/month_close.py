@@ -127,6 +127,8 @@ def run_month_close(
     publish = g["identity_status"] != "FAIL" and not g["settlements_blocked"]
     q = control_jobs.quarantine(spark, data_dir, params)
     q.write.mode("overwrite").partitionBy("rule").parquet(f"{out_dir}/quarantine/closed_to={p.period_end}")
+    po_dates = control_jobs.quarantine_po_dates(spark, data_dir, params)
+    po_dates.write.mode("overwrite").parquet(f"{out_dir}/quarantine_po_dates/closed_to={p.period_end}")
     for name, df in tables.items():
         if name in GOLD and not publish:
             continue

@@ -78,3 +78,13 @@ def test_streams_read_a_folder_of_parts_in_any_time_zone(spark, small_dir, tmp_p
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted(map(tuple, feed_jobs.stream_ingest(spark, str(tmp_path)).collect())) == want[1]
+
+
+def test_unread_po_dates_are_all_set_aside(spark, mid_dir):
+    from collections import Counter
+
+    rows = control_jobs.quarantine_po_dates(spark, mid_dir).collect()
+    failures = control_jobs.dq_date_parse_failures(spark, mid_dir).filter("feed = 'purchase_order'").collect()
+    counted = {r["_source_file"]: r["failures"] for r in failures if r["failures"]}
+    assert rows and Counter(r["_source_file"] for r in rows) == counted
+    assert all(r.raw_po_date.strip() for r in rows)
