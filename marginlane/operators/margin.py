@@ -134,8 +134,8 @@ def sku_profitability(tx: DataFrame, products: DataFrame) -> DataFrame:
         "landed_cogs",
         "contribution_margin",
         ratio("contribution_margin", "net_sales").alias("contribution_margin_pct"),
-        F.when(F.col("cost_imputed"), "IMPUTED")
-        .when(F.col("applied_unit_cost").isNull(), "MISSING")
+        F.when(F.col("applied_unit_cost").isNull(), "MISSING")
+        .when(F.col("cost_imputed"), "IMPUTED")
         .otherwise("ACTUAL")
         .alias("cost_status"),
     )

@@ -3,8 +3,8 @@ SELECT
     g.*,
     (SELECT d.product_name FROM _dim_product d WHERE d.sku = g.canonical_sku) AS product_name,
     CASE WHEN g.net_sales = 0 THEN NULL ELSE g.contribution_margin / g.net_sales END AS contribution_margin_pct,
-    CASE WHEN g.cost_imputed THEN 'IMPUTED'
-         WHEN g.applied_unit_cost IS NULL THEN 'MISSING' ELSE 'ACTUAL' END AS cost_status
+    CASE WHEN g.applied_unit_cost IS NULL THEN 'MISSING'
+         WHEN g.cost_imputed THEN 'IMPUTED' ELSE 'ACTUAL' END AS cost_status
 FROM (
     SELECT
         brand, canonical_sku,
