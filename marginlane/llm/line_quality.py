@@ -18,6 +18,7 @@ from marginlane.session import write_and_reread
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 SYMBOLS = "#*$%&|<>"
+PLACES = 48  # of a signature; a multiple of 4
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -62,19 +63,58 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), BLANKS, " ")), "[0-9]+", "0"))
 
 
+def likeness(text: Column) -> Column:
+    """Two signatures of a text, ``all`` and ``even``: like texts agree in most places of both.
+
+    They are least hashes over word 5-grams within lines. In ``even`` a line has
+    at most eight of them, so that a long notice doesn't make short pages alike;
+    in ``all`` a long text outweighs many menu lines.
+    """
+    plain = F.regexp_replace(F.lower(text), "[0-9]+", "0")
+
+    def grams(line: Column) -> Column:
+        words = F.filter(F.split(line, BLANKS), lambda w: w != "")
+        return let(words, lambda w: F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 5))))))
+
+    def least(values: Column) -> Column:
+        turns = F.array(*map(F.lit, range(PLACES)))
+        sample = F.slice(F.sort_array(F.array_distinct(values)), 1, PLACES)
+        return let(sample, lambda v: F.transform(turns, lambda turn: F.array_min(F.transform(v, lambda g: F.hash(g, turn)))))
+
+    lines = F.transform(F.filter(F.split(plain, "\n"), lambda line: line.rlike(WORD)), grams)
+    of_each = lambda x, n: F.flatten(F.transform(x, lambda g: F.slice(g, 1, n)))
+    return let(lines, lambda x: F.struct(least(of_each(x, PLACES)).alias("all"), least(of_each(x, 8)).alias("even")))
+
+
+def copied_pages(pages: DataFrame, min_alike_percent: int = 75) -> DataFrame:
+    """``page`` and ``first`` of the texts (``page``, ``text``) that are near copies of another, ``first``."""
+    signed = write_and_reread(pages.filter(F.col("text").rlike(WORD)).select("page", likeness(F.col("text")).alias("like")).dropDuplicates(["page"]), "page-likeness")
+    bands = F.array(*(F.xxhash64(F.lit(i), F.slice("like.all", i + 1, 4)) for i in range(0, PLACES, 4)))
+    banded = signed.select("page", F.explode(bands).alias("band"))
+    met = banded.groupBy("band").agg(F.min("page").alias("first"), F.max("page").alias("last")).filter("first < last")
+    pairs = banded.join(met, "band").filter("page > first").select("page", "first").distinct()
+    both = pairs.join(signed, "page").join(signed.select(F.col("page").alias("first"), F.col("like").alias("other")), "first")
+    alike = lambda part: 100 * F.size(F.filter(F.zip_with(f"like.{part}", f"other.{part}", lambda a, b: a == b), lambda same: same)) >= min_alike_percent * PLACES
+    return both.filter(alike("all") & alike("even")).groupBy("page").agg(F.min("first").alias("first"))
+
+
 def template_lines(docs: DataFrame, host_col: str, text_col: str, max_documents: int, max_line_words: int) -> DataFrame:
     """Per document (``_key``): words in template lines, and the keys of these lines.
 
-    A document is told apart by its longest line, so that the copies of one page
-    count once. Lines of more than ``max_line_words`` words are prose, whose
-    copies are left to the duplicate operators.
+    Copies and near copies of a page count as one document.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    longest = F.array_max(F.transform(lines, lambda x: F.named_struct(F.lit("n"), F.length(x), F.lit("h"), F.xxhash64(x))))["h"]
-    rows = docs.select("_key", F.coalesce(F.xxhash64(host_col), F.lit(0)).alias("host"), longest.alias("page"), F.explode(lines).alias("text"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    pages = docs.select("_key", F.coalesce(F.xxhash64(host_col), F.lit(0)).alias("host"), F.xxhash64(text).alias("page"), text.alias("text"))
+    copied = write_and_reread(copied_pages(pages), "copied-pages")
+    different = F.count_distinct(F.coalesce("first", "page"))
+    rows = pages.select("_key", "host", "page", F.explode(F.split("text", "\n")).alias("text"))
     rows = rows.select("_key", "host", "page", line_key(F.col("text")).alias("line"), F.regexp_count("text", F.lit(WORD)).alias("words")).filter(F.col("words").between(1, max_line_words))
-    often = rows.groupBy("host", "line").agg(F.count_distinct("page").alias("n")).filter(F.col("n") > max_documents).drop("n")
-    return rows.join(often, ["host", "line"]).groupBy("_key").agg(F.sum("words").alias("_lost"), F.collect_set("line").alias("_lines"))
+    # few lines stand in enough texts, and only theirs are looked up among the copies
+    held = rows.select("host", "line", "page").distinct()
+    often = held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents).drop("n")
+    counted = held.join(often, ["host", "line"]).join(copied, "page", "left").groupBy("host", "line").agg(different.alias("n"))
+    shared = counted.filter(F.col("n") > max_documents).select("host", "line")
+    return rows.join(shared, ["host", "line"]).groupBy("_key").agg(F.sum("words").alias("_lost"), F.collect_set("line").alias("_lines"))
 
 
 def judge_quality(
@@ -89,8 +129,8 @@ def judge_quality(
 ) -> DataFrame:
     """Add the measures, ``kept``, ``n_template_words`` and the private columns ``_key`` and ``_lines``.
 
-    A template line stands in more than ``max_documents`` documents of a host;
-    null hosts are one host. A document is kept if it meets the base limits and
+    A template line stands in more than ``max_documents``
+    different documents of a host; null hosts are one host. A document is kept if it meets the base limits and
     at least ``min_left_percent`` of its words stand outside template lines.
     Repeated rows are each judged, alike.
     """

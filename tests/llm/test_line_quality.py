@@ -46,5 +46,23 @@ def test_template_lines_go_and_depleted_documents_too(spark):
     assert kept.filter("doc_id = 0").count() == 3
 
 
+def prose(r, n):
+    return " ".join("".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+
+
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    r = random.Random(5)
+    page = [prose(r, 25).split() for _ in range(8)]
+
+    def changed():
+        lines = [list(line) for line in page]
+        lines[r.randrange(8)][r.randrange(25)] = prose(r, 1)
+        return "\n".join(map(" ".join, lines))
+
+    rows = [(i, "h", changed() if i < 40 else prose(r, 60), "") for i in range(100)]
+    kept = {x.doc_id: x.text for x in keep_good_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i: text for i, _, text, _ in rows}
+
+
 def test_empty_table(spark):
     assert keep_good_text(spark.createDataFrame([], SCHEMA)).count() == 0
