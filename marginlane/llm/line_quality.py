@@ -98,7 +98,7 @@ def copied_pages(pages: DataFrame, min_alike_percent: int = 75) -> DataFrame:
     return both.filter(alike("all") & alike("even")).groupBy("page").agg(F.min("first").alias("first"))
 
 
-def template_lines(docs: DataFrame, host_col: str, text_col: str, max_documents: int, max_line_words: int) -> DataFrame:
+def template_lines(docs: DataFrame, host_col: str, text_col: str, max_documents: int) -> DataFrame:
     """Per document (``_key``): words in template lines, and the keys of these lines.
 
     Copies and near copies of a page count as one document.
@@ -108,7 +108,7 @@ def template_lines(docs: DataFrame, host_col: str, text_col: str, max_documents:
     copied = write_and_reread(copied_pages(pages), "copied-pages")
     different = F.count_distinct(F.coalesce("first", "page"))
     rows = pages.select("_key", "host", "page", F.explode(F.split("text", "\n")).alias("text"))
-    rows = rows.select("_key", "host", "page", line_key(F.col("text")).alias("line"), F.regexp_count("text", F.lit(WORD)).alias("words")).filter(F.col("words").between(1, max_line_words))
+    rows = rows.select("_key", "host", "page", line_key(F.col("text")).alias("line"), F.regexp_count("text", F.lit(WORD)).alias("words")).filter("words > 0")
     # few lines stand in enough texts, and only theirs are looked up among the copies
     held = rows.select("host", "line", "page").distinct()
     often = held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents).drop("n")
@@ -120,7 +120,6 @@ def template_lines(docs: DataFrame, host_col: str, text_col: str, max_documents:
 def judge_quality(
     docs: DataFrame,
     max_documents: int = 20,
-    max_line_words: int = 30,
     min_left_percent: int = 50,
     id_col: str = "doc_id",
     host_col: str = "source",
@@ -129,13 +128,13 @@ def judge_quality(
 ) -> DataFrame:
     """Add the measures, ``kept``, ``n_template_words`` and the private columns ``_key`` and ``_lines``.
 
-    A template line stands in more than ``max_documents``
+    A template line, of any length, stands in more than ``max_documents``
     different documents of a host; null hosts are one host. A document is kept if it meets the base limits and
     at least ``min_left_percent`` of its words stand outside template lines.
     Repeated rows are each judged, alike.
     """
     keyed = docs.withColumn("_key", F.xxhash64(id_col, host_col, text_col))
-    found = template_lines(keyed, host_col, text_col, max_documents, max_line_words)
+    found = template_lines(keyed, host_col, text_col, max_documents)
     # repeated rows share a key, and each of them added its words
     same = keyed.groupBy("_key").agg(F.count("*").alias("_rows")).filter("_rows > 1")
     found = found.join(same, "_key", "left").withColumn("_lost", F.col("_lost") / F.coalesce("_rows", F.lit(1))).drop("_rows")

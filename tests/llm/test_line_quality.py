@@ -50,6 +50,15 @@ def prose(r, n):
     return " ".join("".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(n))
 
 
+def test_a_long_notice_is_a_template_line(spark):
+    r = random.Random(4)
+    notice = prose(r, 150)
+    rows = [(i, "short pages", f"{prose(r, 20)}\n{notice}", "") for i in range(30)]
+    rows += [(100 + i, "long pages", f"{prose(r, 200)}\n{notice}", "") for i in range(30)]
+    kept = {x.doc_id: x.text for x in keep_good_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {i: text.split("\n")[0] for i, _, text, _ in rows[30:]}
+
+
 def test_near_copies_of_a_page_keep_their_lines(spark):
     r = random.Random(5)
     page = [prose(r, 25).split() for _ in range(8)]
