@@ -2,7 +2,7 @@
 
 Menus, notices and footers repeat across the documents of a host. Lines are
 normalised and hashed, the different documents that hold each are counted per
-host, and lines above the limit are removed. A document that loses too many of
+host, and lines that a share of them holds are removed. A document that loses too many of
 its words is rejected.
 """
 
@@ -98,28 +98,31 @@ def copied_pages(pages: DataFrame, min_alike_percent: int = 75) -> DataFrame:
     return both.filter(alike("all") & alike("even")).groupBy("page").agg(F.min("first").alias("first"))
 
 
-def template_lines(docs: DataFrame, host_col: str, text_col: str, max_documents: int) -> DataFrame:
+def template_lines(docs: DataFrame, host_col: str, text_col: str, min_documents: int, min_percent: int) -> DataFrame:
     """Per document (``_key``): words in template lines, and the keys of these lines.
 
-    Copies and near copies of a page count as one document.
+    Copies and near copies of a page count as one document, both where a line's
+    documents are counted and where the host's are.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     pages = docs.select("_key", F.coalesce(F.xxhash64(host_col), F.lit(0)).alias("host"), F.xxhash64(text).alias("page"), text.alias("text"))
     copied = write_and_reread(copied_pages(pages), "copied-pages")
     different = F.count_distinct(F.coalesce("first", "page"))
+    sizes = pages.filter(F.col("text").rlike(WORD)).select("host", "page").distinct().join(copied, "page", "left").groupBy("host").agg(different.alias("size"))
     rows = pages.select("_key", "host", "page", F.explode(F.split("text", "\n")).alias("text"))
     rows = rows.select("_key", "host", "page", line_key(F.col("text")).alias("line"), F.regexp_count("text", F.lit(WORD)).alias("words")).filter("words > 0")
     # few lines stand in enough texts, and only theirs are looked up among the copies
     held = rows.select("host", "line", "page").distinct()
-    often = held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents).drop("n")
+    often = held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents).drop("n")
     counted = held.join(often, ["host", "line"]).join(copied, "page", "left").groupBy("host", "line").agg(different.alias("n"))
-    shared = counted.filter(F.col("n") > max_documents).select("host", "line")
+    shared = counted.join(sizes, "host").filter((F.col("n") >= min_documents) & (100 * F.col("n") >= min_percent * F.col("size"))).select("host", "line")
     return rows.join(shared, ["host", "line"]).groupBy("_key").agg(F.sum("words").alias("_lost"), F.collect_set("line").alias("_lines"))
 
 
 def judge_quality(
     docs: DataFrame,
-    max_documents: int = 20,
+    min_documents: int = 5,
+    min_percent: int = 10,
     min_left_percent: int = 50,
     id_col: str = "doc_id",
     host_col: str = "source",
@@ -128,13 +131,14 @@ def judge_quality(
 ) -> DataFrame:
     """Add the measures, ``kept``, ``n_template_words`` and the private columns ``_key`` and ``_lines``.
 
-    A template line, of any length, stands in more than ``max_documents``
-    different documents of a host; null hosts are one host. A document is kept if it meets the base limits and
+    A template line, of any length, stands in at least ``min_percent`` percent
+    of a host's different documents, and in ``min_documents`` of them; null
+    hosts are one host. A document is kept if it meets the base limits and
     at least ``min_left_percent`` of its words stand outside template lines.
     Repeated rows are each judged, alike.
     """
     keyed = docs.withColumn("_key", F.xxhash64(id_col, host_col, text_col))
-    found = template_lines(keyed, host_col, text_col, max_documents)
+    found = template_lines(keyed, host_col, text_col, min_documents, min_percent)
     # repeated rows share a key, and each of them added its words
     same = keyed.groupBy("_key").agg(F.count("*").alias("_rows")).filter("_rows > 1")
     found = found.join(same, "_key", "left").withColumn("_lost", F.col("_lost") / F.coalesce("_rows", F.lit(1))).drop("_rows")

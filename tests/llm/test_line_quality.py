@@ -50,6 +50,17 @@ def prose(r, n):
     return " ".join("".join(r.choice("abcdefghij") for _ in range(6)) for _ in range(n))
 
 
+def test_verdicts_do_not_depend_on_the_size_of_a_host(spark):
+    r = random.Random(3)
+    menu, saying = prose(r, 50), prose(r, 3)
+    rows = [
+        (1000 * size + i, f"host of {size}", "\n".join([prose(r, 40)] + [menu] * (i % 5 == 0) + [saying] * (i % 20 == 1)), "")
+        for size in (40, 400) for i in range(size)
+    ]
+    got = judge_quality(spark.createDataFrame(rows, SCHEMA).drop("kept"), min_words=1).collect()
+    assert {(x.doc_id % 1000 % 20, x.n_template_words, x.kept) for x in got} == {(i, 50 * (i % 5 == 0), i % 5 > 0) for i in range(20)}
+
+
 def test_a_long_notice_is_a_template_line(spark):
     r = random.Random(4)
     notice = prose(r, 150)
