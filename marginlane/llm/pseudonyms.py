@@ -22,8 +22,10 @@ DATE = r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])"
 PHONE = r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-VALUE = "|".join((MAIL, DATE, ADDRESS, PHONE, SOCIAL, CARD))
+OTHERS = "|".join((MAIL, DATE, ADDRESS, PHONE, SOCIAL))
+# All numbers in a row, up to the next value of another kind: a security code or date may stand beside the card.
+CARDS = rf"(?<![0-9])[0-9](?:(?:[ -](?!{OTHERS}))?[0-9]){{12,}}+"
+VALUE = f"{OTHERS}|{CARDS}"
 
 ROUNDS = 8  # an even number
 
@@ -118,20 +120,48 @@ def put_digits(value: Column, digits: Column) -> Column:
     return let(digits, lambda d: each_character(value, lambda c, i: F.when(c.rlike("[0-9]"), at(d, before(i))).otherwise(c)))
 
 
+def replaced_cards(value: Column, key: str) -> Column:
+    """Numbers in a row with their cards replaced, and how many there were.
+
+    A card is the longest run of whole numbers, from the left, that has 13 to 19
+    digits and a right check digit.
+    """
+    only_digits = lambda text: F.regexp_replace(text, "[^0-9]", "")
+    start = F.named_struct(F.lit("text"), F.lit(""), F.lit("n"), F.lit(0), F.lit("next"), F.lit(1))
+
+    def scan(numbers: Column) -> Column:
+        run = lambda i, n: F.array_join(F.slice(numbers, i, n), "")
+        is_card = lambda digits: F.length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0)
+        longest = lambda i: F.get(F.filter(F.sequence(F.lit(19), F.lit(1)), lambda n: let(only_digits(run(i, n)), is_card)), F.lit(0))
+        changed = lambda card: put_digits(card, permuted_card(only_digits(card), f"{key}/card"))
+        state = lambda text, n, after: F.named_struct(F.lit("text"), text, F.lit("n"), n, F.lit("next"), after)
+
+        def step(done: Column, i: Column) -> Column:
+            found = lambda n: F.when(n.isNull(), state(F.concat(done["text"], run(i, F.lit(1))), done["n"], i + 1)).otherwise(
+                state(F.concat(done["text"], let(run(i, n), changed)), done["n"] + 1, i + n)
+            )
+            return F.when(i < done["next"], done).otherwise(let(longest(i), found))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(numbers)), start, step, lambda done: F.struct(done["text"].alias("text"), done["n"].alias("n")))
+
+    return let(F.regexp_extract_all(value, F.lit("[ -]?[0-9]+"), F.lit(0)), scan)
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value; null if it isn't valid."""
+    """One found value with its pseudonym, ``text``, and how many were replaced in it, ``n``: 0 if it isn't valid."""
     day = lambda form: F.date_format(permuted_date(F.try_to_date(value, form), key), form)
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("bigint"))
     address = F.when(F.array_max(parts) <= 255, F.aggregate(parts, F.lit(0).cast("bigint"), lambda n, p: n * 256 + p))
     changed = let(permuted_number(address, (1 << 16, 1 << 16), f"{key}/address"), lambda n: F.concat_ws(".", *(F.floor(n / (1 << s)) % 256 for s in (24, 16, 8, 0))))
     digits = F.regexp_replace(value, "[^0-9]", "")
-    return (
+    other = (
         F.when(value.contains("@"), F.concat(permuted_text(F.substring_index(value, "@", 1), f"{key}/mail"), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(value.rlike(f"^(?:{DATE})$"), F.coalesce(*map(day, ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"))))
         .when(value.rlike(f"^(?:{ADDRESS})$"), F.when(address.isNotNull(), changed))
         .when(value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), put_digits(value, permuted_text(digits, f"{key}/number")))
-        .otherwise(let(permuted_card(digits, f"{key}/card"), lambda d: F.when(d.isNotNull(), put_digits(value, d))))
     )
+    one = let(other, lambda new: F.struct(F.coalesce(new, value).alias("text"), new.isNotNull().cast("int").alias("n")))
+    return F.when(value.rlike(f"^(?:{CARDS})$"), replaced_cards(value, key)).otherwise(one)
 
 
 def replace_private_values(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -147,9 +177,8 @@ def replace_private_values(docs: DataFrame, key: str, text_col: str = "text") ->
 
     def replaced(values: Column) -> Column:
         new = F.transform(values, lambda v: pseudonym(v, key))
-        whole = lambda n: F.array_join(F.flatten(F.zip_with(F.split(text, VALUE), n, lambda gap, v: F.array(gap, F.coalesce(v, F.lit(""))))), "")
-        filled = lambda n: F.zip_with(values, n, lambda old, v: F.coalesce(v, old))
-        return let(new, lambda n: F.named_struct(F.lit("text"), whole(filled(n)), F.lit("n"), F.size(F.array_compact(n))))
+        whole = lambda n: F.array_join(F.flatten(F.zip_with(F.split(text, VALUE), n, lambda gap, v: F.array(gap, F.coalesce(v["text"], F.lit(""))))), "")
+        return let(new, lambda n: F.named_struct(F.lit("text"), whole(n), F.lit("n"), F.aggregate(n, F.lit(0), lambda total, v: total + v["n"])))
 
     found = F.when(text.rlike("[0-9]|@"), F.regexp_extract_all(text, F.lit(VALUE), F.lit(0)))
     out = docs.withColumn("_new", let(found, lambda v: F.when(F.size(v) > 0, replaced(v))))

@@ -50,5 +50,19 @@ def test_texts(spark):
     assert other.text != new
 
 
+def test_cards_beside_other_numbers(spark):
+    # card numbers, codes and dates are made up for the test
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = [f"{card} 123", f"2 {card}", f"{spaced} 12/27", f"12 35 {spaced}", f"{spaced} {card} 999", f"{card} 10.0.0.7", f"{card} 2024-02-28", "7 " * 1000 + card]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [(x.text, x.n_replaced) for x in replace_private_values(docs, "secret").orderBy("doc_id").collect()]
+    new = got[0][0][:16]
+    apart = " ".join(new[i : i + 4] for i in range(0, 16, 4))
+    assert new != card and luhn(new)
+    assert [n for _, n in got] == [1, 1, 1, 1, 2, 2, 2, 1]
+    assert [t for t, _ in got[:5]] == [f"{new} 123", f"2 {new}", f"{apart} 12/27", f"12 35 {apart}", f"{apart} {new} 999"]
+    assert all(t.startswith(f"{new} ") and t != old for (t, _), old in zip(got[5:7], texts[5:7])) and card not in got[7][0]
+
+
 def test_empty_table(spark):
     assert replace_private_values(spark.createDataFrame([], "text string"), "k").count() == 0
