@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlane.llm.corpus import set_aside
+from marginlane.llm.licence_digests import DIGESTS
 from marginlane.llm.line_quality import let
 
 # Words that licence texts spell in either way.
@@ -60,15 +61,26 @@ BSD_NAMES = """
 BSD_END = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-# SPDX identifier and text; first whole licences, then the notices that stand for one.
-KNOWN = (
+# SPDX identifier and text of short licences, and the titles that may stand above them.
+WHOLE = (
     ("MIT", MIT),
-    ("MIT", "MIT License\n\n" + MIT),
-    ("MIT", "The MIT License (MIT)\n\n" + MIT),
     ("ISC", f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n\n{ISC_DISCLAIMER}"),
     ("0BSD", f"{ISC_GRANT}.\n\n{ISC_DISCLAIMER}"),
     ("BSD-2-Clause", BSD_START + BSD_END),
     ("BSD-3-Clause", BSD_START + BSD_NAMES + BSD_END),
+)
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License"),
+}
+
+# Whole licences, then the notices that stand for one.
+KNOWN = (
+    *WHOLE,
+    *((name, f"{title}\n\n{text}") for name, text in WHOLE for title in TITLES[name]),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -84,7 +96,7 @@ KNOWN = (
 
 def canonical_texts(text: Column) -> Column:
     """The canonical forms of a whole text and, after it, of its lines; both come from one pass over the text."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^a-z0-9\n]*(?:copyright[ \t:]+(?:\(c\)|©|[0-9]{4}|by )|\(c\)|©)[^\n]*$", " ")
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^a-z0-9\n]*(?:(?:copyright[ \t:]+(?:\(c\)|©|[0-9]{4}|by )|\(c\)|©)[^\n]*|all rights reserved[^a-z0-9\n]*)$", " ")
     patterns = {variant.replace(" ", "[ \n]+"): usual for variant, usual in SPELLINGS.items()}
 
     def spelled(plain: Column) -> Column:
@@ -103,7 +115,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """``digest`` and ``licence`` of the known texts."""
     rows = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in KNOWN))
     texts = spark.range(1).select(F.explode(rows).alias("k")).select("k.*")
-    return texts.select(F.sha2(canonical_texts(F.col("text"))[0], 256).alias("digest"), "licence").distinct()
+    long = F.array(*(F.struct(F.lit(digest).alias("digest"), F.lit(name).alias("licence")) for digest, name in DIGESTS.items()))
+    short = texts.select(F.sha2(canonical_texts(F.col("text"))[0], 256).alias("digest"), "licence")
+    return short.unionByName(spark.range(1).select(F.explode(long).alias("k")).select("k.*")).distinct()
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
