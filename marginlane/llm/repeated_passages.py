@@ -1,13 +1,9 @@
-"""Remove passages that an earlier document already has, by relative Lempel-Ziv parsing.
-
-The reference is the text of all documents with smaller ids. It is indexed in
-blocks: each holds a range of phrases, in order, with the documents they stand
-in. A phrase reaches from one content-chosen anchor word to a window's length
-beyond it, so that equal passages have equal phrases. A document is parsed
-against every block that can hold its phrases: phrases found in an earlier
-document join greedily into factors, as long as the next phrase is found too.
-At the two ends of a factor, where a phrase is found only in part, each window
-is looked up by itself. What factors and those windows cover is duplicate text.
+"""Remove passages that an earlier document already has.
+
+Windows of words are fingerprinted at content-chosen anchors and sorted, so that
+equal windows of different documents meet; those that an earlier document has
+are merged into passages. No document is parsed against the text before it,
+since that text grows with the corpus and fits no single task.
 """
 
 from __future__ import annotations
