@@ -16,7 +16,9 @@ from marginlane.llm.pseudonyms import replace_private_values
 from marginlane.llm.repeated_bytes import remove_repeated_bytes
 from marginlane.llm.repeated_passages import remove_repeated_passages
 from marginlane.llm.source_mix import mix_sources
+from marginlane.llm.term_divergence import source_divergence
 from marginlane.llm.token_records import read_token_index, write_token_records
+from marginlane.llm.uniform_shards import shard_uniformly
 from marginlane.session import new_shared_folder
 from marginlane.sources.tables import read_table
 
@@ -92,6 +94,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_page_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document in a uniform shuffle into 16 shards with equal numbers of rows."""
+    docs = shard_uniformly(read_table(spark, data_dir, "documents").select("doc_id", "text"), shards=16)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    size = (F.octet_length(text) + 1).cast("bigint")
+    return docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_term_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the terms of every source lie from those of the others in its language, and which terms it overuses."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
 def document_records(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write documents as token records to ``folder`` (a new shared one by default) and return their index."""
     folder = folder or new_shared_folder(docs.sparkSession, "token-records")
