@@ -87,14 +87,15 @@ def grow(nodes: DataFrame, fan_out: int) -> list[DataFrame]:
 def proofs(levels: list[DataFrame], fan_out: int) -> DataFrame:
     """``tree, place, top, path`` of the leaves: root of the tree and siblings on the way to it."""
     above = None
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         own = level.filter("count = 1").select("tree", "place", F.col("digest").alias("top"), F.lit(b"").alias("path"))
         if above is not None:
             up = above.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), "top", F.col("path").alias("_path"))
             on = (F.col("tree") == F.col("_tree")) & ((F.col("place") / fan_out).cast("bigint") == F.col("_place"))
             below = level.filter("count > 1").join(up, on).select("tree", "place", "top", F.concat("siblings", "_path").alias("path"))
             own = own.unionByName(below)
-        above = own
+        # stored now and then, so that no plan holds the joins of all levels
+        above = write_and_reread(own, "manifest-paths") if height and height % 4 == 0 else own
     return above
 
 
