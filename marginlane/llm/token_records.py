@@ -22,7 +22,10 @@ import json
 import os
 import re
 import struct
+import sys
+import types
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,8 +46,6 @@ INDEX_SCHEMA = pa.schema(
 # White space as Unicode has it; Python's \s also takes four control characters.
 SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(rf" ?{OTHER}+|{SPACE}+(?!{OTHER})|{SPACE}+")
-# Texts whose only white space is one blank or one line feed between words.
-UNEVEN = re.compile(rf"\A{SPACE}|{SPACE}\Z|{SPACE}{{2}}|[^\S \n]|[\x1c-\x1f]")
 
 
 def masked(crc: int) -> int:
@@ -77,11 +78,11 @@ class Encoder:
 
     Byte-level tokenizers encode every word with the blank before it by itself,
     so a text is cut there and its words are looked up. Other tokenizers, and
-    texts that hold a special token, are encoded whole. The memory of words is
-    emptied when it holds ``remembered`` of them.
+    texts that hold a special token, are encoded whole. At most ``remembered``
+    words are kept, about 200 bytes each; those not met for long go first.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -93,17 +94,21 @@ class Encoder:
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         self.end = self.pack([end_id])
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.remembered = remembered
 
     def pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+        packed = array("H" if self.width == 2 else "I", ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [self.pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def cut(self, text: str) -> list[str]:
         """The words of a text; a mark before one says that no blank precedes it."""
-        if UNEVEN.search(text):
+        if " ".join(text.split()) != text.replace("\n", " "):  # not just one blank or line feed between words
             return [p[1:] if p[0] == " " and len(p) > 1 and not p.isspace() else MARK + p for p in PIECE.findall(text)]
         return (MARK + text.replace("\n", f" {MARK}\n {MARK}")).split(" ")
 
@@ -111,10 +116,12 @@ class Encoder:
         """The packed ids of each text, the end id last."""
         out = [b""] * len(texts)
         words = {i: self.cut(t) for i, t in enumerate(texts) if self.by_word and not any(s in t for s in self.whole)}
-        new = list(set().union(*words.values()) - self.memo.keys())
-        if new and len(self.memo) > self.remembered:
-            self.memo.clear()
-            new = list(set().union(*words.values()))
+        found = set().union(*words.values())
+        if len(self.memo) > self.remembered // 2:
+            self.memo, self.older = {}, self.memo
+        unseen = found.difference(self.memo)
+        self.memo.update((w, self.older[w]) for w in unseen if w in self.older)
+        new = list(unseen.difference(self.memo))
         self.memo.update(zip(new, self.encode([w[1:] if w.startswith(MARK) else " " + w for w in new])))
         for i, cut in words.items():
             out[i] = b"".join(map(self.memo.__getitem__, cut))
@@ -124,6 +131,19 @@ class Encoder:
         return [ids + self.end for ids in out]
 
 
+def worker_encoder(tokenizer_json: str, end_id: int) -> Encoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next.
+
+    It hangs on a module of its own, since the functions of a task, and their
+    globals, arrive anew with every task.
+    """
+    kept = sys.modules.setdefault("_token_encoder_of_worker", types.ModuleType("_token_encoder_of_worker"))
+    made_from = (tokenizer_json, end_id)
+    if getattr(kept, "made_from", None) != made_from:
+        kept.encoder, kept.made_from = Encoder(tokenizer_json, end_id), made_from
+    return kept.encoder
+
+
 def write_token_records(
     docs: DataFrame,
     folder: str,
@@ -135,8 +155,8 @@ def write_token_records(
 ) -> None:
     """Encode every document and write ``folder/records`` and ``folder/index``.
 
-    Records stand in ascending order of document id (nulls first, equal ids by
-    text), across files in the order of their names. Null and empty texts give
+    Records stand in ascending order of document id (nulls first, equal ids in a
+    fixed order), across files in the order of their numbers. Null and empty texts give
     a record that holds the end id only. ``file_mb`` is the text per file; a
     file is read back as one value, so it bounds the memory of a reader.
     """
@@ -145,7 +165,7 @@ def write_token_records(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
-        encoder = Encoder(shared.value, end_id)
+        encoder = worker_encoder(shared.value, end_id)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 ids = encoder([t or "" for t in part.column(1).to_pylist()])
@@ -155,7 +175,9 @@ def write_token_records(
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = texts.repartitionByRange(int(size // (file_mb << 20)) + 1, "id", "text").sortWithinPartitions("id", "text")
+    # the ends of the ranges are sampled to the driver: ids and hashes, no texts
+    keyed = texts.withColumn("hash", F.xxhash64("text"))
+    ordered = keyed.repartitionByRange(int(size // (file_mb << 20)) + 1, "id", "hash").sortWithinPartitions("id", "hash", "text").select("id", "text")
     records = ordered.mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
     records.write.option("lineSep", "\n").text(f"{folder}/records")
     scan_records(docs.sparkSession, folder).write.parquet(f"{folder}/index")
@@ -182,6 +204,7 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     """The offset index with ``start``: the number of ids in all records before."""
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("ids"))  # one row per file
-    before = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    number = F.regexp_extract("part", r"part-(\d+)", 1).cast("bigint")  # as text, part-100000 comes before part-99999
+    before = F.sum("ids").over(Window.orderBy(number, "part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
     return index.join(parts, "part").withColumn("start", F.col("before") + F.col("part_start")).drop("before", "part_start")

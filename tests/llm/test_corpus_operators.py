@@ -12,7 +12,7 @@ import pytest
 
 from marginlane.llm.decontaminate import find_benchmark_text, judge, remove_benchmark_text
 from marginlane.llm.source_mix import mix_sources, round_bucket, take_mix
-from marginlane.llm.token_records import Encoder, frame, read_token_index, unframe, write_token_records
+from marginlane.llm.token_records import INDEX, Encoder, frame, read_token_index, unframe, write_token_records
 
 NORMAL_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -139,6 +139,21 @@ def test_records_round_trip(spark, tmp_path):
         list(unframe(memoryview(bytes(damaged))))
 
 
+def test_files_are_read_in_order_of_their_numbers(spark, tmp_path):
+    rows = [("part-99999-x.txt", 0, 1, 0, 9, 0, 4, 0), ("part-100000-x.txt", 0, 2, 0, 9, 0, 5, 0), ("part-100000-x.txt", 1, 3, 9, 9, 5, 6, 0)]
+    spark.createDataFrame(rows, INDEX).write.parquet(f"{tmp_path}/index")
+    assert sorted((r.doc_id, r.start) for r in read_token_index(spark, str(tmp_path)).collect()) == [(1, 0), (2, 4), (3, 9)]
+
+
+def test_few_remembered_words_give_the_same_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    r = random.Random(1)
+    batches = [[" ".join("".join(r.choices("abcé", k=4)) for _ in range(40)) for _ in range(5)] for _ in range(20)]
+    few, many = (Encoder(open(path, encoding="utf-8").read(), 2, n) for n in (50, 100_000))
+    assert [few(b) for b in batches] == [many(b) for b in batches]
+    assert len(few.memo) + len(few.older) < 600
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id bigint, source string, text string")
     items = spark.createDataFrame([], "item_id bigint, text string")
