@@ -82,7 +82,7 @@ class Encoder:
     words are kept, about 200 bytes each; those not met for long go first.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, end_id: int, remembered: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
