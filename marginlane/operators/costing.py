@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlane.operators.as_of import totals_as_of
+
 
 def landed_unit_cost(po_clean: DataFrame, products: DataFrame, cutoff: str) -> DataFrame:
     """Weighted-average landed unit cost per canonical SKU from POs dated up to ``cutoff``.
@@ -65,6 +67,20 @@ def brand_median_cost(costs: DataFrame) -> DataFrame:
     )
 
 
+def unit_costs_as_of(po_clean: DataFrame, dates: DataFrame) -> DataFrame:
+    """``as_of, canonical_sku, unit_landed_cost``: the landed cost known on each date of ``dates``."""
+    po = po_clean.where(F.col("canonical_sku").isNotNull() & F.col("qty").isNotNull() & F.col("total_cost").isNotNull())
+    totals = totals_as_of(po, "canonical_sku", "po_date", dates, ["total_cost", "sellable_units"])
+    cost = F.when(F.col("sellable_units") != 0, F.col("total_cost").cast("double") / F.col("sellable_units").cast("double"))
+    return totals.select("as_of", "canonical_sku", cost.alias("unit_landed_cost")).where("unit_landed_cost IS NOT NULL")
+
+
+def median_costs_as_of(unit_costs: DataFrame, products: DataFrame) -> DataFrame:
+    """``as_of, brand, median_unit_cost``: brand medians over the SKUs costed by each date."""
+    brands = products.select(F.col("sku").alias("canonical_sku"), "brand").where("brand IS NOT NULL")
+    return unit_costs.join(brands, "canonical_sku").groupBy("as_of", "brand").agg(F.median("unit_landed_cost").alias("median_unit_cost"))
+
+
 def approx_sales_weighted_median_cost(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate brand median of unit landed cost with one vote per sold line.
 

@@ -1,12 +1,8 @@
 """Inventory health: days of cover, unfulfillable rate, value at cost and action.
 
 ``inventory_health`` scores one snapshot date against one reporting period.
-``inventory_health_all_dates`` scores every snapshot date against its own
-quarter-to-date period in one distributed plan: demand and landed cost as of
-each snapshot are obtained by expanding pre-aggregated (SKU, day) rows over
-the snapshot dates they count towards, never by looping over dates on the
-driver. The list of distinct snapshot dates is a calendar-bounded one-row
-aggregate attached by broadcast.
+The other operators cover every snapshot date in one plan, from running totals
+as they stood on each date.
 """
 
 from __future__ import annotations
@@ -15,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlane.functions import SOLD_TYPES, ratio
-from marginlane.operators.common import attach_one_row
+from marginlane.operators.as_of import calendar_of, first_on_or_after, totals_as_of
+from marginlane.operators.common import attach_one_row, union_all
+from marginlane.operators.costing import median_costs_as_of, unit_costs_as_of
 
 HEALTH_COLUMNS = [
     "snapshot_date",
@@ -94,20 +92,6 @@ def inventory_health(
     return _score(rows)
 
 
-def _snapshot_dates(inv_clean: DataFrame) -> DataFrame:
-    """One row: sorted array of distinct snapshot dates (bounded by the calendar)."""
-    return inv_clean.agg(F.array_sort(F.collect_set("snapshot_date")).alias("_snaps"))
-
-
-def _expand_to_snapshots(df: DataFrame, day: str, snaps: DataFrame, keep) -> DataFrame:
-    """Copy each row once per snapshot date it counts towards (``keep(day, sd)`` true)."""
-    return (
-        attach_one_row(df, snaps)
-        .withColumn("snapshot_date", F.explode(F.filter("_snaps", lambda sd: keep(F.col(day), sd))))
-        .drop("_snaps")
-    )
-
-
 def inventory_health_all_dates(
     inv_clean: DataFrame, products: DataFrame, resolved: DataFrame, po_clean: DataFrame
 ) -> DataFrame:
@@ -117,62 +101,24 @@ def inventory_health_all_dates(
     ``sd``. Landed cost uses purchase orders dated up to ``sd``; SKUs without
     it take the brand median of that cut-off.
     """
-    snaps = _snapshot_dates(inv_clean)
-
-    sold = resolved.where(
-        F.col("transaction_type").isin(*SOLD_TYPES)
-        & F.col("canonical_sku").isNotNull()
-        & F.col("posted_date").isNotNull()
-    )
-    daily = sold.groupBy("canonical_sku", "posted_date").agg(
-        F.sum(F.coalesce("quantity", F.lit(0))).alias("_q")
-    )
-    demand = (
-        _expand_to_snapshots(
-            daily,
-            "posted_date",
-            snaps,
-            lambda d, sd: (d <= sd) & (d >= F.trunc(sd, "quarter")),
-        )
-        .groupBy("snapshot_date", "canonical_sku")
-        .agg(F.sum("_q").cast("bigint").alias("net_units"), F.lit(True).alias("_sold"))
-    )
-
-    po = po_clean.where(
-        F.col("po_date").isNotNull() & F.col("qty").isNotNull() & F.col("total_cost").isNotNull()
-    )
-    po_daily = po.groupBy("canonical_sku", "po_date").agg(
-        F.sum("total_cost").alias("_landed"), F.sum("sellable_units").alias("_units")
-    )
-    cost = (
-        _expand_to_snapshots(po_daily, "po_date", snaps, lambda d, sd: d <= sd)
-        .groupBy("snapshot_date", "canonical_sku")
-        .agg(F.sum("_landed").alias("_landed"), F.sum("_units").alias("_units"))
-        .select(
-            "snapshot_date",
-            "canonical_sku",
-            F.when(F.col("_units") != 0, F.col("_landed").cast("double") / F.col("_units").cast("double")).alias(
-                "_unit_cost"
-            ),
-        )
-    )
+    snaps = calendar_of(inv_clean, "snapshot_date")
+    sold = resolved.where(F.col("transaction_type").isin(*SOLD_TYPES) & F.col("canonical_sku").isNotNull())
+    sold = sold.withColumn("net_units", F.coalesce("quantity", F.lit(0)).cast("bigint"))
+    demand = totals_as_of(sold, "canonical_sku", "posted_date", snaps, ["net_units"], restart="quarter")
+    demand = demand.withColumnRenamed("as_of", "snapshot_date").withColumn("_sold", F.lit(True))
+    costs = unit_costs_as_of(po_clean, snaps)
+    medians = median_costs_as_of(costs, products).withColumnRenamed("as_of", "snapshot_date")
     brands = products.select(F.col("sku").alias("canonical_sku"), "brand")
-    medians = (
-        cost.join(brands, "canonical_sku")
-        .where(F.col("brand").isNotNull() & F.col("_unit_cost").isNotNull())
-        .groupBy("snapshot_date", "brand")
-        .agg(F.median("_unit_cost").alias("_median"))
-    )
     rows = (
         inv_clean.join(brands, "canonical_sku", "left")
         .join(demand, ["snapshot_date", "canonical_sku"], "left")
-        .join(cost, ["snapshot_date", "canonical_sku"], "left")
+        .join(costs.withColumnRenamed("as_of", "snapshot_date"), ["snapshot_date", "canonical_sku"], "left")
         .join(medians, ["snapshot_date", "brand"], "left")
         .withColumns(
             {
                 "net_units": F.coalesce("net_units", F.lit(0)).cast("bigint"),
                 # like the SKU profitability table: a cost only for SKUs sold in the period
-                "applied_unit_cost": F.when(F.col("_sold"), F.coalesce("_unit_cost", "_median")),
+                "applied_unit_cost": F.when(F.col("_sold"), F.coalesce("unit_landed_cost", "median_unit_cost")),
                 "period_days": F.datediff("snapshot_date", F.trunc("snapshot_date", "quarter")) + 1,
             }
         )
@@ -180,6 +126,80 @@ def inventory_health_all_dates(
     return _score(rows)
 
 
+def inventory_rollforward(inv_clean: DataFrame, resolved: DataFrame, po_clean: DataFrame) -> DataFrame:
+    """Each SKU's stock from one snapshot to the next: opening, purchases, sales, closing, and what they leave open.
+
+    A purchase or sale belongs to the first snapshot on or after its day, and a
+    snapshot's stock is both its closing and the next one's opening stock. All
+    of them are rows of one table, added up per snapshot and SKU.
+    """
+    dates = calendar_of(inv_clean, "snapshot_date")
+    known = F.col("canonical_sku").isNotNull()
+    zero = F.lit(0).cast("decimal(18,4)")
+
+    def moves(df: DataFrame, at: F.Column, **amounts: F.Column) -> DataFrame:
+        columns = ("opening_units", "purchased_units", "net_sold_units", "closing_units")
+        rows = attach_one_row(df.where(known), dates).select(at.alias("snapshot_date"), "canonical_sku", *(amounts.get(c, zero).cast("decimal(18,4)").alias(c) for c in columns))
+        return rows.groupBy("snapshot_date", "canonical_sku").agg(*(F.sum(F.coalesce(c, zero)).alias(c) for c in columns))
+
+    stock = sum((F.col(c) for c in ("reserved", "unfulfillable", "inbound")), F.col("fulfillable"))
+    following = F.get(F.filter("_dates", lambda d: d > F.col("snapshot_date")), F.lit(0))
+    sold = resolved.where(F.col("transaction_type").isin(*SOLD_TYPES) & F.col("posted_date").isNotNull())
+    parts = [
+        moves(inv_clean, F.col("snapshot_date"), closing_units=stock),
+        moves(inv_clean, following, opening_units=stock),
+        moves(po_clean.where("po_date IS NOT NULL"), first_on_or_after("po_date"), purchased_units=F.col("sellable_units")),
+        moves(sold, first_on_or_after("posted_date"), net_sold_units=F.col("quantity")),
+    ]
+    sums = ("opening_units", "purchased_units", "net_sold_units", "closing_units")
+    rolled = union_all(parts).groupBy("snapshot_date", "canonical_sku").agg(*(F.sum(c).alias(c) for c in sums))
+    # the first snapshot has nothing to roll from; null: after the last one
+    rolled = attach_one_row(rolled, dates).where(F.col("snapshot_date") > F.col("_dates")[0])
+    costs = unit_costs_as_of(po_clean, dates).withColumnRenamed("as_of", "snapshot_date")
+    open_units = (F.col("closing_units") - F.col("opening_units") - F.col("purchased_units") + F.col("net_sold_units")).cast("double")
+    return rolled.join(costs, ["snapshot_date", "canonical_sku"], "left").select(
+        "snapshot_date",
+        "canonical_sku",
+        F.col("opening_units").cast("bigint").alias("opening_units"),
+        F.col("purchased_units").cast("double").alias("purchased_units"),
+        F.col("net_sold_units").cast("bigint").alias("net_sold_units"),
+        F.col("closing_units").cast("bigint").alias("closing_units"),
+        open_units.alias("unexplained_units"),
+        (open_units * F.col("unit_landed_cost")).alias("unexplained_value"),
+    )
+
+
+def inventory_value_by_brand(inv_clean: DataFrame, products: DataFrame, po_clean: DataFrame) -> DataFrame:
+    """Stock of every snapshot valued at the landed cost known on that date, per brand.
+
+    SKUs without a cost take the brand's median; without that they add no value
+    and count as uncosted.
+    """
+    costs = unit_costs_as_of(po_clean, calendar_of(inv_clean, "snapshot_date"))
+    medians = median_costs_as_of(costs, products).withColumnRenamed("as_of", "snapshot_date")
+    brands = products.select(F.col("sku").alias("canonical_sku"), "brand")
+    rows = (
+        inv_clean.join(brands, "canonical_sku", "left")
+        .join(costs.withColumnRenamed("as_of", "snapshot_date"), ["snapshot_date", "canonical_sku"], "left")
+        .join(medians, ["snapshot_date", "brand"], "left")
+    )
+    cost = F.coalesce("unit_landed_cost", "median_unit_cost")
+    units = F.col("fulfillable") + F.col("inbound")
+
+    def value(of: F.Column) -> F.Column:
+        return F.coalesce(F.sum(of), F.lit(0.0))
+
+    return rows.groupBy("snapshot_date", "brand").agg(
+        F.count(F.lit(1)).alias("skus"),
+        F.sum("fulfillable").alias("fulfillable_units"),
+        F.sum("inbound").alias("inbound_units"),
+        value(F.col("fulfillable") * cost).alias("fulfillable_inventory_value"),
+        value(F.col("inbound") * cost).alias("inbound_inventory_value"),
+        value(F.when(F.col("unit_landed_cost").isNull(), units * F.col("median_unit_cost"))).alias("imputed_value"),
+        F.coalesce(F.sum(F.when(cost.isNull(), units)), F.lit(0)).alias("uncosted_units"),
+    )
+
+
 def inventory_action_mix(health_all: DataFrame) -> DataFrame:
     return health_all.groupBy("snapshot_date", "brand", "inventory_action").agg(
         F.count(F.lit(1)).alias("skus"),

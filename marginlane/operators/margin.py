@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlane.functions import SOLD_TYPES, month_of, ratio, zero_if_null
+from marginlane.operators.as_of import calendar_of
 from marginlane.operators.common import attach_one_row, union_all
+from marginlane.operators.costing import median_costs_as_of, unit_costs_as_of
 
 TX_COLUMNS = [
     "settlement_id",
@@ -141,6 +143,44 @@ def sku_profitability(tx: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def monthly_closes(resolved: DataFrame, po_clean: DataFrame, products: DataFrame) -> DataFrame:
+    """SKU profitability of every month, each on the costs known at its end.
+
+    Lines are added up per month, brand and SKU before costs are attached, and
+    all months are closed in one pass.
+    """
+    sold = resolved.where(F.col("transaction_type").isin(*SOLD_TYPES) & F.col("posted_date").isNotNull() & F.col("canonical_sku").isNotNull())
+
+    def total(*columns: str) -> F.Column:
+        return sum((F.sum(F.coalesce(F.col(c), F.lit(0))) for c in columns[1:]), F.sum(F.coalesce(F.col(columns[0]), F.lit(0))))
+
+    months = sold.groupBy(F.last_day("posted_date").alias("as_of"), "brand", "canonical_sku").agg(
+        total("product_sales", "promotional_rebates").cast("double").alias("net_sales"),
+        (-total("selling_fees")).cast("double").alias("referral_fees"),
+        (-total("fba_fees")).cast("double").alias("fba_fees"),
+        total("quantity").cast("bigint").alias("net_units"),
+    )
+    costs = unit_costs_as_of(po_clean, calendar_of(sold, F.last_day("posted_date")))
+    medians = median_costs_as_of(costs, products)
+    costed = months.join(costs, ["as_of", "canonical_sku"], "left").join(medians, ["as_of", "brand"], "left")
+    cost = F.coalesce("unit_landed_cost", "median_unit_cost")
+    method = F.when(F.col("unit_landed_cost").isNotNull(), "LANDED").when(F.col("median_unit_cost").isNotNull(), "BRAND_MEDIAN").otherwise("MISSING")
+    cogs = F.col("net_units") * F.coalesce(cost, F.lit(0.0))
+    return costed.select(
+        month_of("as_of").alias("month"),
+        "brand",
+        "canonical_sku",
+        "net_sales",
+        "referral_fees",
+        "fba_fees",
+        "net_units",
+        cost.alias("applied_unit_cost"),
+        method.alias("cost_method"),
+        cogs.alias("landed_cogs"),
+        (F.col("net_sales") - F.col("referral_fees") - F.col("fba_fees") - cogs).alias("contribution_margin"),
+    )
+
+
 BRAND_SUMS = [
     "gross_sales",
     "promo_deduction",

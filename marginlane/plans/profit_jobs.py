@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marginlane.operators import (
     allocation,
     catalog,
+    cost_layers,
     costing,
     inventory,
     margin,
@@ -143,6 +144,18 @@ def excluded_rows(spark: SparkSession, data_dir: str, params: RunParams | None =
     return margin.excluded_rows(r.resolved, r.params.period_start, r.params.period_end)
 
 
+def monthly_close_history(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """SKU profitability of every month on record, each on the costs known at its end."""
+    r = _run(spark, data_dir, params)
+    return margin.monthly_closes(r.resolved, r.po_clean, r.dim_product)
+
+
+def fifo_landed_cogs(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Cost of goods sold per SKU with the oldest purchases used up first, next to average cost."""
+    r = _run(spark, data_dir, params)
+    return cost_layers.fifo_landed_cogs(r.resolved, r.po_clean, r.sku_profitability, r.params.period_start, r.params.period_end)
+
+
 # ---- refunds and unit economics ---------------------------------------------
 def refund_by_sku(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """Order, refund and net figures per SKU with refund rates."""
@@ -160,6 +173,11 @@ def refund_top_sku_per_brand(spark: SparkSession, data_dir: str, params: RunPara
     return refunds.refund_top_sku_per_brand(refunds.refund_by_sku(r.tx), r.params.refund_metric)
 
 
+def refund_cohorts(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Refund rates per brand by the month of the original order."""
+    return refunds.refund_cohorts(_run(spark, data_dir, params).resolved)
+
+
 def unit_economics(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """Selling price, fulfilment fee, landed cost and margin per unit, per SKU."""
     return refunds.unit_economics(_run(spark, data_dir, params).tx)
@@ -200,6 +218,18 @@ def inventory_action_mix(spark: SparkSession, data_dir: str, params: RunParams |
     return inventory.inventory_action_mix(health)
 
 
+def inventory_rollforward(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Each SKU's stock from one snapshot to the next, with the units that purchases and sales leave open."""
+    r = _run(spark, data_dir, params)
+    return inventory.inventory_rollforward(r.inventory_clean, r.resolved, r.po_clean)
+
+
+def inventory_value_by_brand(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Stock at landed cost per brand and snapshot date."""
+    r = _run(spark, data_dir, params)
+    return inventory.inventory_value_by_brand(r.inventory_clean, r.dim_product, r.po_clean)
+
+
 def dq_attribute_agreement(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """SKUs whose inventory-feed ASIN disagrees with the catalog ASIN."""
     r = _run(spark, data_dir, params)
