@@ -42,6 +42,9 @@ IDENTITY_COLUMNS = [
     "needs_review",
 ]
 
+# Version of the rules that resolve identity and attach costs; written with every fact they produce.
+RULE_VERSION = "1"
+
 
 def product_lookup(products: DataFrame) -> DataFrame:
     """SKU → brand, current ASIN and the number of catalog SKUs sharing that ASIN."""

@@ -18,6 +18,7 @@ from marginlane.operators import (
     quality,
     reconcile,
     replay,
+    table_schema,
 )
 from marginlane.params import RunParams
 from marginlane.plans.pipeline import ProfitRun
@@ -304,3 +305,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str, params: RunParams |
 def payload_quarantine(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """Payloads that do not parse as a JSON object."""
     return payloads.payload_quarantine(_run(spark, data_dir, params).feeds.feed_payloads)
+
+
+def table_schema_drift(
+    spark: SparkSession, data_dir: str, params: RunParams | None = None, as_of: str = "2026-06-30 00:00:00", contracts: DataFrame | None = None
+) -> DataFrame:
+    """Differences between the stored silver tables and the contracts in force; ``contracts`` may come from JSON files."""
+    r = ProfitRun(spark, data_dir, params)
+    fields = table_schema.table_schema_fields(spark, {"settlements": r.settlement_clean, "purchase_orders": r.po_clean})
+    return table_schema.table_schema_drift(fields, contracts if contracts is not None else r.feeds.schema_contracts, as_of)

@@ -3,8 +3,8 @@
 ``month_close_summary`` plans every table of the run and returns one row per
 table with its row count and whether it is published; all counts come out
 of one job (one aggregate per table, unioned). ``run_month_close`` performs
-the same run with side effects: silver tables written, gold tables written
-only when the gates pass, and a run-log row appended.
+the same run with side effects: tables written and published as a whole, gold
+tables only when the gates pass, and a run-log row appended.
 
 ``publish_gate`` decides, per downstream model, whether to publish, warn or
 block, from the gate results and a model dependency map.
@@ -12,6 +12,9 @@ block, from the gate results and a model dependency map.
 
 from __future__ import annotations
 
+import uuid
+from calendar import monthrange
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +22,12 @@ from pyspark.sql import functions as F
 
 from marginlane.operators import drift, inventory, margin, refunds, staging
 from marginlane.operators.common import attach_one_row, union_all
+from marginlane.operators.identity import RULE_VERSION
+from marginlane.operators.table_schema import contract_at
 from marginlane.params import RunParams
-from marginlane.plans import control_jobs
+from marginlane.plans import control_jobs, profit_jobs, publishing
 from marginlane.plans.pipeline import ProfitRun
+from marginlane.plans.publishing import write_counted
 
 SILVER = ("settlement_clean", "purchase_order_clean", "dim_product", "landed_unit_cost", "tx_contribution_margin")
 GOLD = (
@@ -33,6 +39,10 @@ GOLD = (
     "refund_by_sku",
     "inventory_health",
 )
+RUN_LOG = (
+    "run_id string, period_start string, period_end string, started_at timestamp, status string, error_message string, gold_published boolean, "
+    "rows_written bigint, code_version string, rule_version string, contract_versions string"
+)
 CONTROL = ("dq_register", "identity_gate", "run_summary")
 
 
@@ -50,7 +60,7 @@ def _tables(r: ProfitRun) -> dict[str, DataFrame]:
         "purchase_order_clean": r.po_clean,
         "dim_product": r.dim_product,
         "landed_unit_cost": r.landed_unit_cost,
-        "tx_contribution_margin": r.tx_columns,
+        "tx_contribution_margin": r.tx_columns.withColumn("_rule_version", F.lit(RULE_VERSION)),
         "sku_profitability": r.sku_profitability,
         "brand_profitability": r.brand_profitability,
         "monthly_brand_profitability": margin.monthly_brand_profitability(r.tx),
@@ -112,38 +122,76 @@ def _summary(r: ProfitRun) -> DataFrame:
 
 
 def run_month_close(
-    spark: SparkSession, data_dir: str, out_dir: str, params: RunParams | None = None
+    spark: SparkSession, data_dir: str, out_dir: str, params: RunParams | None = None, code_version: str | None = None
 ) -> DataFrame:
-    """Write silver and control tables, gold tables only when gates pass, and a run-log row.
+    """Write all tables of a period, publish them as a whole, and log the run.
 
-    Each table has a partition ``closed_to=<period end>`` that a rerun of the
-    period replaces; other periods stay as they are.
+    Readers see the tables through ``publishing.read_published``. Gold tables
+    are written but not published if a gate blocks them; those published for
+    the period before stay. Closing a period again replaces only that period,
+    start and end taken together. Each table is computed once and counted while
+    it is written. A run that fails is logged with its error and publishes
+    nothing.
     """
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
-    r = ProfitRun(spark, data_dir, params).cut_lineage("resolved")
-    p = r.params
-    tables = _tables(r)
-    g = _gates(r).first()
-    publish = g["identity_status"] != "FAIL" and not g["settlements_blocked"]
-    q = control_jobs.quarantine(spark, data_dir, params)
-    q.write.mode("overwrite").partitionBy("rule").parquet(f"{out_dir}/quarantine/closed_to={p.period_end}")
-    po_dates = control_jobs.quarantine_po_dates(spark, data_dir, params)
-    po_dates.write.mode("overwrite").parquet(f"{out_dir}/quarantine_po_dates/closed_to={p.period_end}")
-    for name, df in tables.items():
-        if name in GOLD and not publish:
-            continue
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}/closed_to={p.period_end}")
-    summary = _summary(r)
-    log = summary.agg(
-        F.lit(p.period_start).alias("period_start"),
-        F.lit(p.period_end).alias("period_end"),
-        F.lit(started).alias("started_at"),
-        F.current_timestamp().alias("completed_at"),
-        F.lit(publish).alias("gold_published"),
-        F.sum(F.when(F.lit(publish) | ~F.col("table_name").isin(*GOLD), F.col("rows"))).alias("rows_written"),
-    )
+    p = params or RunParams()
+    run = {"run_id": uuid.uuid4().hex, "period_start": p.period_start, "period_end": p.period_end, "code_version": code_version, "rule_version": RULE_VERSION}
+    run["started_at"] = datetime.now(timezone.utc)
+    try:
+        r = ProfitRun(spark, data_dir, p).cut_lineage("resolved", "tx")
+        run["contract_versions"] = contract_versions_at(r.feeds.schema_contracts, p.period_end)
+        g = _gates(r).first()
+        run["gold_published"] = g["identity_status"] != "FAIL" and not g["settlements_blocked"]
+        tables = _tables(r)
+        set_aside = {"quarantine": control_jobs.quarantine(spark, data_dir, p), "quarantine_po_dates": control_jobs.quarantine_po_dates(spark, data_dir, p)}
+        written = {}
+        for name, df in (tables | set_aside).items():
+            folder = f"_runs/{run['run_id']}/{name}"
+            written[name] = folder, write_counted(df, f"{out_dir}/{folder}")
+        visible = [name for name in written if run["gold_published"] or name not in GOLD]
+        publishing.publish(spark, out_dir, run["run_id"], [(p.period_start, p.period_end, name, *written[name]) for name in visible])
+    except Exception as failure:
+        _log_run(spark, out_dir, run | {"status": "FAILED", "error_message": f"{type(failure).__name__}: {failure}"[:2000]})
+        raise
+    rows = [(name, written[name][1], name in visible) for name in tables]
+    _log_run(spark, out_dir, run | {"status": "SUCCEEDED", "rows_written": sum(n for _, n, shown in rows if shown)})
+    return spark.createDataFrame(rows, "table_name string, rows bigint, published boolean")
+
+
+def close_months(
+    spark: SparkSession, data_dir: str, out_dir: str, months: Sequence[str] | None = None, code_version: str | None = None
+) -> None:
+    """Close months (``yyyy-MM``; all on record by default) side by side as ``monthly_close_history``.
+
+    Only the months closed now are replaced for readers, and each of them gets
+    a row in the run log, also one that has no lines any more.
+    """
+    run = {"run_id": uuid.uuid4().hex, "started_at": datetime.now(timezone.utc), "code_version": code_version, "rule_version": RULE_VERSION, "status": "SUCCEEDED"}
+    closes = profit_jobs.monthly_close_history(spark, data_dir)
+    if months is not None:
+        closes = closes.where(F.col("month").isin(*months))
+    folder = f"_runs/{run['run_id']}/monthly_close_history"
+    closes.withColumn("close_month", F.col("month")).write.partitionBy("close_month").parquet(f"{out_dir}/{folder}")
+    stored = spark.read.schema(closes.schema).parquet(f"{out_dir}/{folder}")
+    rows = {r["month"]: r["count"] for r in stored.groupBy("month").count().collect()}  # bounded by the calendar
+    entries = []
+    for month in months or sorted(rows):
+        year, number = map(int, month.split("-"))
+        last = f"{month}-{monthrange(year, number)[1]}"
+        entries.append((f"{month}-01", last, "monthly_close_history", f"{folder}/close_month={month}" if month in rows else None, rows.get(month, 0)))
+    if entries:
+        publishing.publish(spark, out_dir, run["run_id"], entries)
+        _log_run(spark, out_dir, *(run | {"period_start": start, "period_end": end, "gold_published": True, "rows_written": n} for start, end, _, _, n in entries))
+
+
+def _log_run(spark: SparkSession, out_dir: str, *runs: dict) -> None:
+    log = spark.createDataFrame(runs, RUN_LOG).withColumn("completed_at", F.current_timestamp())
     log.write.mode("append").parquet(f"{out_dir}/_run_log")
-    return summary
+
+
+def contract_versions_at(contracts: DataFrame, day: str) -> str:
+    """The contract versions in force, as ``object:version`` with commas between them."""
+    names = F.collect_set(F.concat_ws(":", "source_object", "contract_version"))
+    return contract_at(contracts, day).agg(F.array_join(F.array_sort(names), ",")).first()[0]
 
 
 # Which gates each downstream model depends on: model, source objects whose

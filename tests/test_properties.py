@@ -98,24 +98,83 @@ def test_replay_load_completes_the_table_once(spark, dirs):
         assert appended.join(early, ["settlement_id", "source_row"], "left_semi").count() == 0
 
 
-def test_month_close_writes_what_it_reports_and_reruns_in_place(spark, small_dir):
-    import os
-    import tempfile
-
+def test_month_close_writes_what_it_reports_and_reruns_in_place(spark, small_dir, tmp_path):
     from marginlane.plans import month_close
+    from marginlane.plans.publishing import published_tables, read_published
 
-    out = tempfile.mkdtemp(prefix="close-", dir="/tmp")
+    out = str(tmp_path)
     first = {r.table_name: (r.rows, r.published) for r in month_close.run_month_close(spark, small_dir, out).collect()}
     second = {r.table_name: (r.rows, r.published) for r in month_close.run_month_close(spark, small_dir, out).collect()}
     assert first == second
+    assert first == {r.table_name: (r.rows, r.published) for r in month_close.month_close_summary(spark, small_dir).collect()}
+    shown = {r.table_name for r in published_tables(spark, out).collect()}
+    assert shown == {n for n, (_, published) in first.items() if published} | {"quarantine", "quarantine_po_dates"}
     for name, (rows, published) in first.items():
-        path = os.path.join(out, name, "closed_to=2026-06-30")
-        if name in month_close.GOLD and not published:
-            assert not os.path.exists(path)
-            continue
-        assert spark.read.parquet(path).count() == rows, name
-    log = spark.read.parquet(os.path.join(out, "_run_log")).collect()
-    assert len(log) == 2
-    written = sum(n for name, (n, published) in first.items() if published or name not in month_close.GOLD)
-    assert all(r.rows_written == written for r in log)
-    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == control_jobs.quarantine(spark, small_dir).count()
+        if published:
+            assert read_published(spark, out, name).count() == rows, name
+    log = spark.read.parquet(f"{out}/_run_log").collect()
+    assert [r.status for r in log] == ["SUCCEEDED"] * 2
+    assert all(r.rows_written == sum(n for n, published in first.values() if published) for r in log)
+    assert all("settlements:1.1.0" in r.contract_versions and r.rule_version for r in log)
+    assert read_published(spark, out, "quarantine").count() == control_jobs.quarantine(spark, small_dir).count()
+
+
+def test_a_quarter_and_its_last_month_are_both_kept(spark, small_dir, tmp_path):
+    from marginlane.params import RunParams
+    from marginlane.plans import month_close
+    from marginlane.plans.publishing import read_published
+
+    out = str(tmp_path)
+    quarter, month = RunParams(), RunParams(period_start="2026-06-01", period_end="2026-06-30")
+    lines = {}
+    for p in (quarter, month):
+        rows = {r.table_name: r.rows for r in month_close.run_month_close(spark, small_dir, out, p).collect()}
+        lines[p.period_start] = rows["tx_contribution_margin"]
+    kept = read_published(spark, out, "tx_contribution_margin").groupBy("period_start").count().collect()
+    assert {str(r.period_start): r["count"] for r in kept} == lines
+    assert lines["2026-04-01"] > lines["2026-06-01"] > 0
+
+
+def test_a_close_that_stops_half_way_changes_nothing_for_readers(spark, small_dir, tmp_path, monkeypatch):
+    from marginlane.plans import month_close
+    from marginlane.plans.publishing import published_tables, read_published
+
+    out, written = str(tmp_path), []
+    month_close.run_month_close(spark, small_dir, out)
+    before = published_tables(spark, out).orderBy("table_name").collect()
+    write = month_close.write_counted
+
+    def stop_after_three(df, folder):
+        if len(written) == 3:
+            raise OSError("disk is full")
+        written.append(folder)
+        return write(df, folder)
+
+    monkeypatch.setattr(month_close, "write_counted", stop_after_three)
+    with pytest.raises(OSError):
+        month_close.run_month_close(spark, small_dir, out)
+    assert published_tables(spark, out).orderBy("table_name").collect() == before
+    assert read_published(spark, out, "settlement_clean").count() > 0
+    log = {r.status: r for r in spark.read.parquet(f"{out}/_run_log").collect()}
+    assert set(log) == {"SUCCEEDED", "FAILED"} and "disk is full" in log["FAILED"].error_message
+
+
+def test_months_are_closed_side_by_side(spark, small_dir, tmp_path):
+    from marginlane.plans import month_close
+    from marginlane.plans.publishing import read_published
+
+    out = str(tmp_path)
+    closes = profit_jobs.monthly_close_history(spark, small_dir)
+    key = lambda df: sorted((r.month, r.brand or "", r.canonical_sku, round(r.contribution_margin, 6)) for r in df.collect())
+    month_close.close_months(spark, small_dir, out, ["2026-05", "2026-04"])
+    month_close.close_months(spark, small_dir, out, ["2026-05", "1999-01"])
+    assert key(read_published(spark, out, "monthly_close_history")) == key(closes.where("month IN ('2026-04', '2026-05')"))
+    month_close.close_months(spark, small_dir, out)
+    assert key(read_published(spark, out, "monthly_close_history")) == key(closes)
+    log = spark.read.parquet(f"{out}/_run_log")
+    assert log.where("period_start = '2026-05-01'").count() == 3
+    # one month is closed as by a run of that month alone
+    from marginlane.params import RunParams
+
+    alone = profit_jobs.sku_profitability(spark, small_dir, RunParams(period_start="2026-05-01", period_end="2026-05-31"))
+    assert key(alone.withColumn("month", F.lit("2026-05"))) == key(closes.where("month = '2026-05'"))
