@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginlane.operators.ranking import number_in_order
 from marginlane.session import write_and_reread
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -31,24 +32,6 @@ def hexed(digests: Column) -> Column:
     return F.lower(F.hex(digests))
 
 
-def in_order(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
-    """Add ``place``, from 0 in each group, and ``count``, the rows of the group; nulls come first.
-
-    Rows are sorted over ranges, and each range learns how many rows of its
-    groups lie before it, so that a group of any size spreads over tasks.
-    """
-    by = [F.asc_nulls_first(c) for c in (group, *order)]
-    ranges = rows.repartitionByRange(*by).sortWithinPartitions(*by)
-    at = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # row number within the task
-    stored = write_and_reread(ranges.withColumn("_range", F.spark_partition_id()).withColumn("_at", at), name)
-    runs = stored.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_of")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
-    of_group = Window.partitionBy("_group")
-    before = F.sum("_n").over(of_group.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1))
-    runs = runs.withColumn("_before", F.coalesce(before, F.lit(0))).withColumn("count", F.sum("_n").over(of_group))
-    placed = stored.join(runs, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of")))
-    return placed.withColumn("place", F.col("_at") - F.col("_first") + F.col("_before")).select(*rows.columns, "place", "count")
-
-
 def sibling(place: Column, turn: int, fan_out: int) -> Column:
     """Place of the ``turn``-th next node of the same run, round the run's end."""
     if fan_out == 2:
@@ -152,9 +135,9 @@ def dataset_manifest(
     arrived = F.when(same, F.col("leaf")).otherwise(row_digest([F.col(received.get(f, f)) for f in fields])) if received else F.col("leaf")
     columns = docs.select(F.col(id_col).alias("_id"), F.col(group_col).alias("_of_group"), leaf.alias("leaf"), *(F.col(c) for c in {*fields, *received.values()}))
     leaves = write_and_reread(columns.select("_id", "_of_group", "leaf", arrived.alias("arrived")), "manifest-leaves")
-    leaves = in_order(leaves, "_of_group", ["_id", "leaf"], "manifest-order")
+    leaves = number_in_order(leaves, "_of_group", [F.asc_nulls_first("_id"), F.asc("leaf")], "manifest-order")
     groups = leaves.filter("place = 0").select("_of_group", F.lit(0).alias("all"))
-    groups = write_and_reread(in_order(groups, "all", ["_of_group"], "manifest-groups").select(F.col("_of_group").alias("_g"), F.col("place").alias("tree"), F.col("count").alias("trees")), "manifest-trees")
+    groups = write_and_reread(number_in_order(groups, "all", [F.asc_nulls_first("_of_group")], "manifest-groups").select(F.col("_of_group").alias("_g"), F.col("place").alias("tree"), F.col("count").alias("trees")), "manifest-trees")
     leaves = leaves.join(groups, F.col("_of_group").eqNullSafe(F.col("_g"))).drop("_g", "_of_group")
 
     trees = proofs(grow(leaves.select("tree", "place", "count", F.unhex("leaf").alias("digest")), fan_out), fan_out)
