@@ -19,6 +19,8 @@ of piling into the partition of the null key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -343,20 +345,32 @@ def identity_quality(resolved: DataFrame) -> DataFrame:
     )
 
 
-def identity_gate(resolved: DataFrame, start: str, end: str) -> DataFrame:
-    """One-row gate: FAIL when unresolved or conflicted sales exceed their limits."""
-    sold = sold_in_period(resolved, start, end).withColumn("_abs", F.abs(net_sales_col()))
+def gate_measures(start: str, end: str) -> dict[str, F.Column]:
+    """What each line adds to the sums that the gate rests on; null outside its scope."""
+    scope = F.col("transaction_type").isin(*SOLD_TYPES) & F.col("posted_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    amount = F.abs(net_sales_col())
     unresolved = F.col("canonical_sku").isNull()
-    conflicted = exception_type() == "CONFLICTING_ASIN"
+    conflicted = F.coalesce(exception_type() == "CONFLICTING_ASIN", F.lit(False))
     provisional = F.col("canonical_sku").isNotNull() & (F.col("product_score") < 95)
-    g = sold.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(unresolved).alias("unresolved_rows"),
-        F.count_if(F.coalesce(conflicted, F.lit(False))).alias("conflicted_rows"),
-        F.sum(F.when(unresolved, F.col("_abs")).otherwise(0.0)).alias("_unres"),
-        F.sum(F.when(provisional, F.col("_abs")).otherwise(0.0)).alias("_prov"),
-        F.sum("_abs").alias("_total"),
-    )
+    measures = {
+        "rows": F.lit(1),
+        "unresolved_rows": unresolved.cast("int"),
+        "conflicted_rows": conflicted.cast("int"),
+        "_unres": F.when(unresolved, amount).otherwise(0.0),
+        "_prov": F.when(provisional, amount).otherwise(0.0),
+        "_total": amount,
+    }
+    return {name: F.when(scope, value) for name, value in measures.items()}
+
+
+def identity_gate(resolved: DataFrame, start: str, end: str) -> DataFrame:
+    """One-row gate: FAIL when unresolved or conflicted sales exceed their limits."""
+    return gate_from_sums(resolved.agg(*(F.sum(c).alias(n) for n, c in gate_measures(start, end).items())))
+
+
+def gate_from_sums(g: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The gate from one row with the sums of ``gate_measures``, and the columns to ``keep``."""
+    g = g.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("rows", "unresolved_rows", "conflicted_rows")})
     tot = F.col("_total")
     g = g.select(
         "rows",
@@ -369,6 +383,7 @@ def identity_gate(resolved: DataFrame, start: str, end: str) -> DataFrame:
         .otherwise(F.col("_prov") / tot)
         .alias("provisional_share"),
         tot.alias("_total"),
+        *(c for c in keep if c != "_total"),
     )
     fail = (
         (F.col("rows") == 0)
@@ -386,4 +401,5 @@ def identity_gate(resolved: DataFrame, start: str, end: str) -> DataFrame:
         "unresolved_share",
         "provisional_share",
         F.when(fail, "FAIL").otherwise("PASS").alias("status"),
+        *keep,
     )

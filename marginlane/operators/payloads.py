@@ -2,19 +2,29 @@
 
 Payload text is parsed once into Spark's ``VARIANT`` type (``try_parse_json``,
 null when the text is not JSON). Fields are read with ``try_variant_get``,
-which tolerates numbers sent as text. Key paths are enumerated level by
-level with the ``variant_explode_outer`` table function in a lateral join,
-so no schema is assumed and every nesting level is reached.
+which tolerates numbers sent as text. For key profiles, payloads are counted
+by the type of the whole variant, their shape; the few different shapes are
+then taken apart into key paths, however deeply they are nested.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from marginlane.functions import month_of, sha256_hex
 from marginlane.operators.baselines import trailing_mean
-from marginlane.operators.drift import contract_versions, with_contract
+from marginlane.operators.common import attach_one_row
+from marginlane.operators.drift import contract_versions
+
+# Tasks carry the functions of this module with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def parsed(payloads: DataFrame) -> DataFrame:
@@ -61,8 +71,8 @@ def _num(v, path):
     return F.when((kind != "BOOLEAN") & (F.abs(number) < float("inf")), number)
 
 
-def tolerant_extract(payloads: DataFrame) -> DataFrame:
-    """Typed settlement events from payloads that parse as JSON objects."""
+def tolerant_extract(payloads: DataFrame, *more: str) -> DataFrame:
+    """Typed settlement events from payloads that parse as JSON objects; ``more`` names further columns to keep."""
     p = parsed(payloads).where("is_object")
     v = F.col("v")
     return p.select(
@@ -80,6 +90,7 @@ def tolerant_extract(payloads: DataFrame) -> DataFrame:
         F.coalesce(_num(v, "$.fees.fulfillment"), _num(v, "$.fees.fba")).alias("fee_fulfillment"),
         _num(v, "$.fees.tax_withheld.value").alias("tax_withheld"),
         F.try_variant_get(v, "$.promotion.id", "string").alias("promotion_id"),
+        *more,
     )
 
 
@@ -90,70 +101,64 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _value_type(value: F.Column) -> F.Column:
-    t = F.schema_of_variant(value)
-    return (
-        F.when(F.is_variant_null(value), "null")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+KEY = re.compile(r"(?:`((?:[^`]|``)*)`|([^`:<>]*)): ")
+PRIMITIVE = re.compile(r"[A-Z_]+(?:\([0-9, ]+\))?")
+VALUE_TYPES = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean"}
 
 
-def key_paths(payloads: DataFrame) -> DataFrame:
-    """Every key path of every parsed payload: ``payload_id, key_path, value_type`` plus
-    the payload's envelope columns.
+def paths_of(shape: str) -> list[tuple[str, str]]:
+    """Dotted key paths and value types in the type text of a variant, such as ``OBJECT<a: OBJECT<b: STRING>>``.
 
-    Objects are descended one level per step; the loop ends when a level holds
-    no objects (one cheap emptiness probe per nesting level).
+    What lies within arrays has no path.
     """
-    spark = payloads.sparkSession
-    env = ["payload_id", "account_id", "window_start", "run_id", "received_at"]
-    level = parsed(payloads).where("is_object").select(*env, F.lit(None).cast("string").alias("_prefix"), "v")
-    out = None
-    while True:
-        kids = level.lateralJoin(spark.tvf.variant_explode_outer(F.col("v").outer())).where(
-            F.col("key").isNotNull()
-        )
-        kids = kids.select(
-            *env,
-            F.when(F.col("_prefix").isNull(), F.col("key"))
-            .otherwise(F.concat(F.col("_prefix"), F.lit("."), F.col("key")))
-            .alias("key_path"),
-            F.col("value").alias("v"),
-        ).withColumn("value_type", _value_type(F.col("v")))
-        step = kids.select(*env, "key_path", "value_type")
-        out = step if out is None else out.unionByName(step)
-        level = kids.where(F.col("value_type") == "object").select(
-            *env, F.col("key_path").alias("_prefix"), "v"
-        )
-        if level.isEmpty():
-            return out
+    found: list[tuple[str, str]] = []
+
+    def read(at: int, path: str | None) -> tuple[int, str]:
+        if shape.startswith("ARRAY<", at):
+            return read(at + 6, None)[0] + 1, "array"
+        if not shape.startswith("OBJECT<", at):
+            kind = PRIMITIVE.match(shape, at)
+            return kind.end(), VALUE_TYPES.get(kind[0], "number")
+        at += 7
+        while shape[at] != ">":
+            key = KEY.match(shape, at)
+            name = key[1].replace("``", "`") if key[1] is not None else key[2]
+            below = None if path is None else f"{path}.{name}" if path else name
+            at, value = read(key.end(), below)
+            if below is not None:
+                found.append((below, value))
+            at += 2 if shape.startswith(", ", at) else 0
+        return at + 1, "object"
+
+    read(0, "")
+    return found
+
+
+@F.pandas_udf(ArrayType(StructType([StructField("key_path", StringType()), StructField("value_type", StringType())])))
+def shape_paths(shapes: pd.Series) -> pd.Series:
+    return shapes.map(lambda s: [{"key_path": k, "value_type": t} for k, t in dict(paths_of(s)).items()])
+
+
+def payload_shapes(payloads: DataFrame, *groups: Column) -> DataFrame:
+    """Payloads per group and shape, the type text of the whole payload; ``shape`` is null if it is no JSON object.
+
+    Each payload is parsed once, and payloads of one shape are counted together,
+    so later steps see the few different shapes and not the payloads.
+    """
+    shape = F.schema_of_variant(F.try_parse_json("payload"))
+    return payloads.groupBy(*groups, F.when(shape.startswith("OBJECT"), shape).alias("shape")).agg(
+        F.count(F.lit(1)).alias("payloads"), F.min("window_start").alias("first_seen")
+    )
 
 
 def json_key_profile(payloads: DataFrame) -> DataFrame:
     """Payloads per month showing each key path and value type, with share of the month."""
-    base = payloads.select("payload_id", "window_start", month_of("window_start").alias("month"))
-    month_totals = base.groupBy("month").agg(F.count(F.lit(1)).alias("_all"))
-    paths = key_paths(payloads).select(
-        month_of("window_start").alias("month"), "payload_id", "key_path", "value_type"
-    ).distinct()
-    invalid = (
-        parsed(payloads)
-        .where(~F.col("is_object"))
-        .select(
-            month_of("window_start").alias("month"),
-            "payload_id",
-            F.lit("$invalid").alias("key_path"),
-            F.lit(None).cast("string").alias("value_type"),
-        )
-    )
-    g = paths.unionByName(invalid).groupBy("month", "key_path", "value_type").agg(
-        F.count(F.lit(1)).alias("payloads")
-    )
-    return g.join(month_totals, "month").select(
+    shapes = payload_shapes(payloads, month_of("window_start").alias("month"))
+    invalid = F.array(F.struct(F.lit("$invalid").alias("key_path"), F.lit(None).cast("string").alias("value_type")))
+    paths = F.when(F.col("shape").isNull(), invalid).otherwise(shape_paths(F.coalesce("shape", F.lit("OBJECT<>"))))
+    months = shapes.groupBy(F.col("month").alias("_month")).agg(F.sum("payloads").alias("_all"))
+    shown = shapes.select("month", "payloads", F.explode(paths).alias("p")).groupBy("month", "p.key_path", "p.value_type").agg(F.sum("payloads").alias("payloads"))
+    return shown.join(months, F.col("month").eqNullSafe(F.col("_month"))).select(
         "month", "key_path", "value_type", "payloads", (F.col("payloads") / F.col("_all")).alias("share")
     )
 
@@ -173,7 +178,7 @@ NULL_RATE_FIELDS = [
 
 def null_rate_profile(payloads: DataFrame) -> DataFrame:
     """Null rate of each extracted field per ingestion run."""
-    x = tolerant_extract(payloads).join(payloads.select("payload_id", "run_id"), "payload_id")
+    x = tolerant_extract(payloads, "run_id")
     per_field = x.select(
         "run_id",
         "received_at",
@@ -238,57 +243,35 @@ def _type_ok(expected: F.Column, observed: F.Column) -> F.Column:
 
 
 def payload_schema_drift(payloads: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Leaf key paths added, removed or type-shifted against the API contract in force."""
+    """Leaf key paths added, removed or type-shifted against the API contract in force.
+
+    Payloads are first counted per contract version and shape; only payloads
+    that parse as objects have one.
+    """
     versions = contract_versions(contracts).where(F.col("source_object") == "settlement_api")
-    # only payloads that parse as objects have a schema to compare; the rest are quarantined
-    env = (
-        parsed(payloads)
-        .where("is_object")
-        .select("payload_id", "window_start")
-        .withColumn("_obj", F.lit("settlement_api"))
-    )
-    env = with_contract(env.withColumn("_rid", F.col("payload_id")), versions, "_obj", "window_start").where(
-        F.col("contract_version").isNotNull()
-    )
-    leaves = key_paths(payloads).where(~F.col("value_type").isin("object", "null")).select(
-        "payload_id", "key_path", "value_type"
-    )
-    leaves = leaves.join(env.select("payload_id", "window_start", "contract_version", "fields"), "payload_id")
-    field_rows = versions.select(
-        "contract_version", F.explode("fields").alias("f")
-    ).select(
+    span = F.struct("effective_from", "contract_version", "effective_to")
+    dated = attach_one_row(payloads, versions.agg(F.array_sort(F.collect_list(span)).alias("_versions")))
+    start = F.col("window_start")
+    live = F.filter("_versions", lambda v: (v["effective_from"] <= start) & (v["effective_to"].isNull() | (start < v["effective_to"])))
+    version = F.try_element_at(live, F.lit(-1))["contract_version"]
+    shapes = payload_shapes(dated, version.alias("contract_version")).where("contract_version IS NOT NULL AND shape IS NOT NULL")
+
+    fields = versions.select("contract_version", F.explode("fields").alias("f")).select(
         "contract_version",
         F.col("f.field_path").alias("field_path"),
-        F.col("f.path").alias("_path"),
-        F.col("f.aliases").alias("_aliases"),
         F.col("f.required").alias("_required"),
         F.col("f.data_type").alias("_type"),
+        F.array_union(F.array("f.path"), "f.aliases").alias("_names"),
     )
-    names = field_rows.select(
-        "contract_version", "field_path", "_type", F.explode(F.array_union(F.array("_path"), "_aliases")).alias("_name")
-    )
-    names = names.withColumnRenamed("contract_version", "_ncv")
-    m = leaves.join(
-        names,
-        (leaves["contract_version"] == names["_ncv"]) & (F.lower(leaves["key_path"]) == names["_name"]),
-        "left",
-    ).drop("_ncv")
-    added = m.where(F.col("field_path").isNull()).select(
-        "contract_version", F.col("key_path").alias("field_path"), F.lit("ADDED").alias("change_type"),
-        "payload_id", "window_start",
-    )
-    type_change = m.where(F.col("field_path").isNotNull() & ~_type_ok(F.col("_type"), F.col("value_type"))).select(
-        "contract_version", "field_path", F.lit("TYPE_CHANGE").alias("change_type"), "payload_id", "window_start"
-    )
-    present = m.where(F.col("field_path").isNotNull()).select("payload_id", "field_path").distinct()
-    required = env.select("payload_id", "window_start", "contract_version").join(
-        field_rows.where("_required").select("contract_version", "field_path"), "contract_version"
-    )
-    removed = required.join(present, ["payload_id", "field_path"], "left_anti").select(
-        "contract_version", "field_path", F.lit("REMOVED").alias("change_type"), "payload_id", "window_start"
-    )
-    events = added.unionByName(type_change).unionByName(removed)
-    return events.groupBy("contract_version", "field_path", "change_type").agg(
-        F.count_distinct("payload_id").alias("payloads"),
-        F.min("window_start").alias("first_seen"),
-    )
+    leaves = shapes.select("contract_version", "shape", F.explode(shape_paths(F.col("shape"))).alias("p")).select("contract_version", "shape", "p.*")
+    leaves = leaves.where(~F.col("value_type").isin("object", "null")).withColumn("_name", F.lower("key_path"))
+    names = fields.select("contract_version", "field_path", "_type", F.explode("_names").alias("_name"))
+    met = leaves.join(names, ["contract_version", "_name"], "left")
+    key = ["contract_version", "shape"]
+    change = F.when(F.col("field_path").isNull(), "ADDED").when(~_type_ok(F.col("_type"), F.col("value_type")), "TYPE_CHANGE")
+    changed = met.select(*key, F.coalesce("field_path", "key_path").alias("field_path"), change.alias("change_type")).where("change_type IS NOT NULL")
+    present = met.where("field_path IS NOT NULL").select(*key, "field_path")
+    required = shapes.select(*key).join(fields.where("_required").select("contract_version", "field_path"), "contract_version")
+    removed = required.join(present, [*key, "field_path"], "left_anti").withColumn("change_type", F.lit("REMOVED"))
+    events = changed.unionByName(removed).distinct().join(shapes, key)
+    return events.groupBy("contract_version", "field_path", "change_type").agg(F.sum("payloads").alias("payloads"), F.min("first_seen").alias("first_seen"))

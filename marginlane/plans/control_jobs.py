@@ -121,7 +121,7 @@ def dq_date_parse_failures(spark: SparkSession, data_dir: str, params: RunParams
 def dq_register(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """One row per data-quality rule with violations, exposure and status.
 
-    Six of the rules read the resolved identity, so it is checkpointed once.
+    The rules on identity and on cost read the resolved lines, so these are checkpointed once.
     """
     return dq_register_for_run(_run(spark, data_dir, params).cut_lineage("resolved"))
 
@@ -130,17 +130,13 @@ def dq_register_for_run(r: ProfitRun) -> DataFrame:
     """The rule register over the sub-plans of an existing run (shared, not rebuilt)."""
     p = r.params
     return quality.dq_register(
+        quality.identity_rule_rows(r.resolved, p.period_start, p.period_end),
         quality.dq_settlement_tieout(r.settlement_silver),
         quality.dq_po_tieout(r.po_clean),
-        quality.dq_single_canonical(r.resolved),
-        quality.dq_f_grade(r.resolved),
         quality.dq_multi_candidate(r.settlement_silver, r.identifier_bridge),
         quality.dq_imputed_cost(r.sku_profitability),
         quality.dq_identifier_collision(r.dim_product),
-        quality.dq_prefix_only(r.resolved),
-        quality.dq_provisional_share(r.resolved, p.period_start, p.period_end),
         inventory.attribute_agreement(r.inventory_clean, r.dim_product),
-        r.identity_gate,
     )
 
 

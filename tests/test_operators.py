@@ -141,7 +141,7 @@ def test_rounding_keeps_each_pool_total(spark):
     ]))
     got = {
         (r.pool, r.sku): int(r.rounded_amount * 100)
-        for r in round_preserving_total(df, "pool", "amt", ["sku"], bins=16).collect()
+        for r in round_preserving_total(df, "pool", "amt", ["sku"]).collect()
     }
     for pool in ("ads", "storage", "neg"):
         rows = [(s, a) for p, s, a in data if p == pool]
@@ -175,3 +175,32 @@ def test_union_all_keeps_every_row(spark):
     frames = [spark.createDataFrame([(i, j) for j in range(i)], "i int, j int") for i in range(1, 8)]
     got = sorted(tuple(r) for r in union_all(frames).collect())
     assert got == sorted((i, j) for i in range(1, 8) for j in range(i))
+
+
+def test_equal_rows_are_numbered_over_many_tasks(spark):
+    from marginlane.operators.ranking import number_in_order
+
+    df = spark.range(50_000).selectExpr("IF(id % 5 = 0, NULL, 'g') AS g", "0.5D AS rem", "lpad(id * 7919 % 50000, 5, '0') AS k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the table is small
+    try:
+        found = number_in_order(df, "g", [F.desc("rem"), F.asc("k")], "numbered-for-test")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+    rows = found.collect()
+    for g in (None, "g"):
+        own = sorted((r for r in rows if r.g == g), key=lambda r: r.k)
+        assert [r.place for r in own] == list(range(len(own))) and {r["count"] for r in own} == {len(own)}
+
+
+def test_key_paths_of_any_nesting_and_spelling(spark):
+    import json
+
+    from marginlane.operators.payloads import paths_of
+
+    deep = {"a": {"b c": {"`d`: <x>": [{"no": 1}, 2], "e": None}, "": True}, "DECIMAL(1,2)": 1.25, "n": 3, "o": {}, "p.q": "x", "r": [], "s": [[1]]}
+    shape = spark.createDataFrame([(json.dumps(deep),)], "j string").select(F.schema_of_variant(F.parse_json("j"))).first()[0]
+    assert dict(paths_of(shape)) == {
+        "a": "object", "a.b c": "object", "a.b c.`d`: <x>": "array", "a.b c.e": "null", "a.": "boolean",
+        "DECIMAL(1,2)": "number", "n": "number", "o": "object", "p.q": "string", "r": "array", "s": "array",
+    }
