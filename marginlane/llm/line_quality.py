@@ -39,20 +39,22 @@ def repeated_words(words: Column, run: int = 3) -> Column:
         places = F.flatten(F.filter(beside, lambda p: p.isNotNull()))
         return F.size(F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(*(i + k for k in range(run)))))))
 
-    return let(words, lambda w: F.when(F.size(w) >= run, of(w)).otherwise(0))
+    return F.when(F.size(words) >= run, of(words)).otherwise(0)
 
 
 def measure(docs: DataFrame, text_col: str = "text", min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Add the per-document measures and ``base_failed``; a null text counts as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = F.filter(F.split(text, BLANKS), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measures = F.struct(
-        F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("n_words"),
-        F.length(F.regexp_replace(text, BLANKS, "")).cast("bigint").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-        repeated_words(words).cast("bigint").alias("n_repeat_words"),
+    measures = let(
+        F.array_remove(F.split(text, BLANKS), ""),
+        lambda words: F.struct(
+            F.size(words).cast("bigint").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
+            repeated_words(words).cast("bigint").alias("n_repeat_words"),
+        ),
     )
     too_much = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return docs.withColumn("_m", measures).select("*", "_m.*").drop("_m").withColumn("base_failed", (F.col("n_words") < min_words) | too_much)
@@ -73,7 +75,7 @@ def likeness(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), "[0-9]+", "0")
 
     def grams(line: Column) -> Column:
-        words = F.filter(F.split(line, BLANKS), lambda w: w != "")
+        words = F.array_remove(F.split(line, BLANKS), "")
         return let(words, lambda w: F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 5))))))
 
     def least(values: Column) -> Column:
@@ -111,6 +113,7 @@ def template_lines(docs: DataFrame, host_col: str, text_col: str, min_documents:
     sizes = pages.filter(F.col("text").rlike(WORD)).select("host", "page").distinct().join(copied, "page", "left").groupBy("host").agg(different.alias("size"))
     rows = pages.select("_key", "host", "page", F.explode(F.split("text", "\n")).alias("text"))
     rows = rows.select("_key", "host", "page", line_key(F.col("text")).alias("line"), F.regexp_count("text", F.lit(WORD)).alias("words")).filter("words > 0")
+    rows = write_and_reread(rows, "line-keys")  # texts are cut into lines once
     # few lines stand in enough texts, and only theirs are looked up among the copies
     held = rows.select("host", "line", "page").distinct()
     often = held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents).drop("n")
