@@ -76,7 +76,7 @@ def likeness(text: Column) -> Column:
 
     def grams(line: Column) -> Column:
         words = F.array_remove(F.split(line, BLANKS), "")
-        return let(words, lambda w: F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, 5))))))
+        return let(words, lambda w: F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(-1, 4)))))))
 
     def least(values: Column) -> Column:
         turns = F.array(*map(F.lit, range(PLACES)))
