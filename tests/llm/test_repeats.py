@@ -4,10 +4,13 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from marginlane.llm.repeated_bytes import remove_repeated_bytes
-from marginlane.llm.repeated_passages import remove_repeated_passages
+from marginlane.llm.fingerprints import word_symbols
+from marginlane.llm.repeated_passages import Block, one_key, remove_repeated_passages
+from marginlane.llm.repeats import Repeats
 
 SCHEMA = "doc_id bigint, text string, kept string"
 
@@ -51,8 +54,7 @@ def test_repeated_bytes_match_brute_force(spark, monkeypatch, seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, seed):
-    monkeypatch.setattr("marginlane.llm.repeats.ROWS_PER_TASK", 150)
+def test_repeated_passages_match_brute_force(spark, seed):
     rows, window = made_up_texts(seed), 12
     first = {}
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for _, t, _ in rows]
@@ -65,11 +67,21 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, seed):
     for (doc_id, _, _), w in zip(rows, words):
         gone = spans_left(len(w), window, [i for i in range(len(w) - window + 1) if first[tuple(w[i : i + window])] < order(doc_id)])
         want.append((doc_id, len(w), sum(gone), " ".join(x for x, g in zip(w, gone) if not g)))
-    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), window)
+    # many blocks, each needed by several tasks
+    got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), window, block_words=60, task_words=300)
     got = [(r.doc_id, r.n_words, r.n_removed, r.kept) for r in got.collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_factors_are_greedy_and_meet_at_their_ends():
+    how = Repeats(word_symbols, 4, span=2, gram=1, earlier=True)
+    block = Block(how, [b"a b c d e f g", b"e f g h i j", b"c d e f g h"], [1, 2, 9])
+    symbols = word_symbols(b"x a b c d e f g h i j y c d e f")
+    t1, t2 = how.windows(symbols, np.arange(len(symbols) - 3))[:2]
+    assert block.factors(symbols, one_key(t1, t2), 5) == [(1, 4), (5, 7), (12, 12)]
+    assert block.factors(symbols, one_key(t1, t2), 1) == []
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(none).count() == remove_repeated_passages(none).count() == 0
