@@ -31,8 +31,12 @@ def repeated_words(words: Column, run: int = 3) -> Column:
 
     def of(w: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(w) - run)
-        hashed = F.transform(starts, lambda i: F.named_struct(F.lit("h"), F.xxhash64(*(w[i + k] for k in range(run))), F.lit("i"), i))
-        return let(F.sort_array(hashed), covered)
+        return let(F.transform(starts, lambda i: F.xxhash64(*(w[i + k] for k in range(run)))), repeated)
+
+    def repeated(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda h, i: F.named_struct(F.lit("h"), h, F.lit("i"), i))
+        # most texts repeat nothing, and needn't be sorted
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(F.sort_array(placed), covered)).otherwise(0)
 
     def covered(runs: Column) -> Column:
         beside = F.zip_with(runs, F.slice(runs, 2, F.size(runs)), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))

@@ -153,6 +153,7 @@ def earlier_passages(texts: DataFrame, how: Repeats, block_words: int, task_word
     anchors = write_and_reread(texts.mapInArrow(anchors_of(how), ANCHORS), "passage-anchors")
     by_rank = F.struct("rank", "doc", "size")
     cores = anchors.groupBy("core").agg(F.min(by_rank).alias("from"), F.max("rank").alias("most")).where("from.rank < most").select("core", "from")
+    cores = write_and_reread(cores, "shared-cores")  # as a table of its own, so that Spark can split a core that very many documents have
     shared = anchors.join(cores, "core").where(F.col("from.rank") < F.col("rank")).select("doc", "size", "first", "last", "from")
 
     words = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
