@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +83,11 @@ def token_record_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms for personal numbers, dates and mail names.
 
-    The key comes from ``PSEUDONYM_KEY``; without one, a fixed key gives
-    pseudonyms that anyone can reverse.
+    The key comes from ``PSEUDONYM_KEY``. Without one, a random key links equal
+    values within this run, and nobody can reverse its pseudonyms later.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_private_values(docs, os.environ.get("PSEUDONYM_KEY", "no secret"))
+    return replace_private_values(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ def luhn(number):
 
 def test_values_are_permuted_within_their_format(spark):
     n = spark.range(1000).select(F.format_string("%03d", "id").alias("v"), "id")
-    got = n.select(permuted_text(F.col("v"), "k").alias("t"), permuted_number(F.col("id"), (40, 25), "k").alias("n")).collect()
+    got = n.select(permuted_text(F.col("v"), F.lit("k")).alias("t"), permuted_number(F.col("id"), (40, 25), F.lit("k")).alias("n")).collect()
     assert {x.t for x in got} == {f"{i:03d}" for i in range(1000)} and {x.n for x in got} == set(range(1000))
     days = spark.range(36525).select(F.date_add(F.lit("1930-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
-    got = [x[0] for x in days.select(permuted_date(F.col("d"), "k")).collect()]
+    got = [x[0] for x in days.select(permuted_date(F.col("d"), F.lit("k"))).collect()]
     assert len(set(got)) == 36525 and min(got) == date(1930, 1, 1) and max(got) == date(2029, 12, 31)
-    year = spark.range(366).select(permuted_date(F.date_add(F.lit("1904-01-01").cast("date"), F.col("id").cast("int")), "k"))
+    year = spark.range(366).select(permuted_date(F.date_add(F.lit("1904-01-01").cast("date"), F.col("id").cast("int")), F.lit("k")))
     assert {x[0].year for x in year.collect()} == {1904} and year.distinct().count() == 366
-    cards = n.select(permuted_card(F.concat(F.lit("4"), "v"), "k").alias("c")).filter("c is not null").collect()
+    cards = n.select(permuted_card(F.concat(F.lit("4"), "v"), F.lit("k")).alias("c")).filter("c is not null").collect()
     assert len({x.c for x in cards}) == len(cards) == 100 and all(luhn(x.c) for x in cards)
 
 
@@ -66,3 +66,12 @@ def test_cards_beside_other_numbers(spark):
 
 def test_empty_table(spark):
     assert replace_private_values(spark.createDataFrame([], "text string"), "k").count() == 0
+
+
+def test_plans_do_not_show_the_secret(spark, capsys):
+    docs = spark.createDataFrame([("call 212-555-0100",)], "text string")
+    changed = replace_private_values(docs, "made-up secret")
+    assert changed.columns == ["text", "n_replaced"]
+    for mode in ("extended", "formatted", "codegen"):
+        changed.explain(mode)
+    assert "made-up secret" not in capsys.readouterr().out
