@@ -18,6 +18,7 @@ from marginlane.operators import (
     quality,
     reconcile,
     replay,
+    service,
     table_schema,
 )
 from marginlane.params import RunParams
@@ -310,3 +311,10 @@ def table_schema_drift(
     r = ProfitRun(spark, data_dir, params)
     fields = table_schema.table_schema_fields(spark, {"settlements": r.settlement_clean, "purchase_orders": r.po_clean})
     return table_schema.table_schema_drift(fields, contracts if contracts is not None else r.feeds.schema_contracts, as_of)
+
+
+def service_scorecard(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Monthly share of loads passed, sales identified and ledger lines tied out, against their targets."""
+    r = _run(spark, data_dir, params)
+    ledger = reconcile.ledger_reconciliation(r.settlement_silver, r.feeds.ledger_entries)
+    return service.service_scorecard(replay.run_log(r.feeds.load_runs), r.resolved, ledger)
