@@ -31,3 +31,22 @@ def test_presentation_tables(spark, small_dir, tmp_path):
     assert summary.in_scope_rows == profit_jobs.tx_contribution_margin(spark, small_dir).count()
     rows = spark.read.csv(f"{out}/sku_profitability_csv", header=True).collect()
     assert rows and all(re.fullmatch(r"-?\d+\.\d\d", r.net_sales) for r in rows)
+
+
+def test_displayed_figures_foot_to_the_brand(spark, small_dir):
+    from marginlane.plans import profit_jobs
+    from marginlane.plans.run_tables import sku_profitability_display
+
+    amounts = ("gross_sales", "net_sales", "landed_cogs", "contribution_margin")
+    shown = sku_profitability_display(spark, small_dir)
+    exact = {(r.brand, r.canonical_sku): r for r in profit_jobs.sku_profitability(spark, small_dir).collect()}
+    brands = {r.brand: r for r in profit_jobs.brand_profitability(spark, small_dir).collect()}
+    sums = {}
+    for r in shown.collect():
+        one = exact.pop((r.brand, r.canonical_sku))
+        assert all(r[c] is None and one[c] is None or abs(float(r[c]) - one[c]) <= 0.005001 for c in (*amounts, "applied_unit_cost", "contribution_margin_pct"))
+        assert r.net_units == one.net_units and r.cost_status == one.cost_status
+        for c in amounts:
+            sums[r.brand, c] = sums.get((r.brand, c), 0) + float(r[c])
+    assert not exact
+    assert all(abs(total - brands[b][c]) <= 0.006 * brands[b].skus for (b, c), total in sums.items())
