@@ -8,7 +8,6 @@ from marginlane.functions.columns import (
     blank_to_null,
     first_token,
     grade,
-    in_window,
     month_of,
     norm_key,
     parse_decimal,
@@ -16,7 +15,6 @@ from marginlane.functions.columns import (
     parse_int,
     ratio,
     sha256_hex,
-    sorted_join,
     zero_if_null,
 )
 
@@ -28,7 +26,6 @@ __all__ = [
     "blank_to_null",
     "first_token",
     "grade",
-    "in_window",
     "month_of",
     "norm_key",
     "parse_decimal",
@@ -36,6 +33,5 @@ __all__ = [
     "parse_int",
     "ratio",
     "sha256_hex",
-    "sorted_join",
     "zero_if_null",
 ]

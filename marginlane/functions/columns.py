@@ -109,17 +109,5 @@ def zero_if_null(c: str | Column) -> Column:
     return F.coalesce(col_of(c).cast("double"), F.lit(0.0))
 
 
-def in_window(d: str | Column, valid_from: str | Column, valid_to: str | Column) -> Column:
-    """Inclusive validity test; a null ``valid_to`` is open-ended."""
-    dd = col_of(d)
-    vt = col_of(valid_to)
-    return (dd >= col_of(valid_from)) & (vt.isNull() | (dd <= vt))
-
-
 def month_of(d: str | Column) -> Column:
     return F.date_format(col_of(d), "yyyy-MM")
-
-
-def sorted_join(c: str | Column, sep: str = "|") -> Column:
-    """Aggregate: distinct non-null values sorted ascending and joined."""
-    return F.array_join(F.array_sort(F.collect_set(col_of(c))), sep)

@@ -8,7 +8,6 @@ delivered again (a replayed file or an exact repeat) is one line.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from marginlane.operators.staging import (
     settlement_lines,
     type_settlement_lines,
 )
+from marginlane.sources.tables import read_if_stored
 
 LINE_KEY = ["settlement_id", "source_row"]
 
@@ -121,14 +121,10 @@ def append_new_lines(
     partition overwrite, so a restarted run replaces only its own partition;
     keys already present in other partitions are skipped.
     """
-    try:
-        existing = spark.read.parquet(silver_path).where(F.col("load_id") != load_id)
-        keys = existing.select(*LINE_KEY)
-    except AnalysisException:
-        # first load: the table does not exist yet
-        keys = None
+    existing = read_if_stored(spark, silver_path)
     lines = earliest_per_key(batch_raw, LINE_KEY)
-    if keys is not None:
+    if existing is not None:
+        keys = existing.where(F.col("load_id") != load_id).select(*LINE_KEY)
         lines = lines.join(keys.distinct(), LINE_KEY, "left_anti")
     typed = type_settlement_lines(lines).withColumn("load_id", F.lit(load_id))
     (

@@ -6,6 +6,7 @@ declare the scan; Catalyst prunes columns and pushes filters into it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 FEEDS = (
@@ -29,6 +30,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if nothing has been written there yet; any other error stands."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class Feeds:
     """Lazy accessors for every feed of one data folder.
 
