@@ -2,9 +2,10 @@
 
 MinHash bands bring similar texts together: the number of bands follows from
 the recall wanted at the threshold. Texts that share a band hash are linked to
-the least of them, and connected texts form a cell of candidates. Cells are then
-compared on full n-gram sets, large ones in blocks, so that neither a pair table
-nor a whole group ever stands in one task. Copies are compared once.
+the least of them, and connected texts form a cell of candidates. A cell is
+compared on full n-gram sets as a whole or, where its texts hang together only as
+a chain, band by band. Large groups are compared in blocks, so that neither a
+pair table nor a whole group ever stands in one task. Copies are compared once.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from marginlane.llm.corpus import bring_back, set_aside
 from marginlane.llm.fingerprints import Runs, mix, word_symbols
 from marginlane.session import write_and_reread
 
-SKETCH = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
+SKETCH = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("node", pa.int64()), ("grams", pa.int64()), ("bands", pa.list_(pa.int64()))])
 VERIFIED = "node bigint, root bigint, links bigint"
+# n-grams that the texts of a block may have in all: 8 bytes each, and several arrays of them.
+BLOCK_GRAMS = 4_000_000
 
 
 def bands_for(similarity: float, recall: float, rows: int) -> int:
@@ -99,41 +102,72 @@ def compare(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
 
 
+def met_before(bands: np.ndarray, band: int) -> np.ndarray:
+    """Which pairs of texts share one of the bands before this one, as a matrix."""
+    met = np.zeros((len(bands), len(bands)), bool)
+    for hashes in bands[:, :band].T:
+        met |= hashes[:, None] == hashes
+    return met
+
+
+def groups_to_compare(cells: DataFrame, banded: DataFrame, block: int) -> DataFrame:
+    """Groups of texts that hold every candidate pair: ``node``, ``grams``, ``cell`` and ``band``.
+
+    ``cells`` has ``node``, ``root``, ``grams``; ``banded`` has ``node`` and the
+    hashes (``hash``) of its bands (``band``) that other texts share. A cell is one
+    group (``band`` is null) up to ``block`` texts, and beyond that if comparing
+    it whole takes no more pairs than comparing band by band. So a long chain of
+    texts takes work in proportion to its length.
+    """
+    sizes = cells.groupBy("root").agg(F.count("*").alias("n"))
+    large = sizes.filter(F.col("n") > block)
+    inside = banded.join(cells, "node").join(large, "root", "left_semi")
+    by_band = inside.groupBy("root", "hash").agg(F.count("*").alias("m")).groupBy("root").agg(F.sum(F.col("m") * F.col("m")).alias("pairs"))
+    chains = large.join(by_band, "root").filter(F.col("pairs") < F.col("n") * F.col("n")).select("root")
+    whole = cells.join(chains, "root", "left_anti").select("node", "grams", F.col("root").alias("cell"), F.lit(None).cast("int").alias("band"))
+    return whole.unionByName(inside.join(chains, "root", "left_semi").select("node", "grams", F.col("hash").alias("cell"), "band"))
+
+
 def link_texts(docs: DataFrame, n: int, similarity: float, recall: float, rows: int, block: int) -> tuple[DataFrame, DataFrame]:
     """Sketches of all rows of ``key, doc_id, text``, and ``node, root, links`` of all texts with links."""
     bands = bands_for(similarity, recall, rows)
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, hashes = [], []
+            nodes, sizes, hashes = [], [], []
             for text in batch.column(2):
                 grams = n_grams(text.as_py() or b"", n)
                 nodes.append(int(mix(mix(grams).sum(keepdims=True)).view(np.int64)[0]) if len(grams) else None)
+                sizes.append(len(grams))
                 hashes.append(sketch(grams, bands, rows).view(np.int64) if len(grams) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(hashes, SKETCH.field(3).type)], schema=SKETCH)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(hashes, SKETCH.field(4).type)], schema=SKETCH)
 
     texts = docs.select("key", "doc_id", F.col("text").cast("binary").alias("text"))
-    every = write_and_reread(texts.mapInArrow(sketches, "key bigint, doc_id bigint, node bigint, bands array<bigint>"), "sketches")
+    every = write_and_reread(texts.mapInArrow(sketches, "key bigint, doc_id bigint, node bigint, grams bigint, bands array<bigint>"), "sketches")
 
-    nodes = every.filter("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.min_by("bands", "key").alias("bands"))
+    nodes = every.filter("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.min("grams").alias("grams"), F.min_by("bands", "key").alias("bands"))
     nodes = write_and_reread(nodes, "texts")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    met = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    cells = connect(banded.join(met, "band").select(F.col("node").alias("a"), F.col("least").alias("b")))
-    cells = write_and_reread(cells, "cells")
-
-    # Small cells share tasks; a large one is cut into blocks, and each pair of blocks meets once.
-    sizes = cells.groupBy("root").agg(F.count("*").alias("n"))
-    parts = F.ceil(F.col("n") / block).cast("int")
+    banded = nodes.select("node", F.posexplode("bands").alias("band", "hash"))
+    met = banded.groupBy("hash").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+    banded = write_and_reread(banded.join(met, "hash").select("node", "band", "hash", "least"), "shared-bands")
+    roots = connect(banded.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    cells = write_and_reread(roots.join(nodes.select("node", "grams"), "node"), "cells")
+    groups = write_and_reread(groups_to_compare(cells, banded, block), "groups")
+
+    # Small groups share tasks; a large one is cut into blocks, and each pair of blocks meets once.
+    parts = F.greatest(F.ceil(F.count("*") / block), F.ceil(F.sum("grams") / BLOCK_GRAMS)).cast("int")
+    sizes = groups.groupBy("cell").agg(parts.alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     dealt = (
-        cells.join(sizes, "root").withColumn("parts", parts).withColumn("own", own)
+        groups.join(sizes, "cell").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("node", F.col("root").alias("cell"), "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("node", "cell", "band", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    tasks = cells.count() // block + 1
+    texts_in, grams_in = groups.agg(F.count("*"), F.coalesce(F.sum("grams"), F.lit(0))).first()
+    tasks = max(texts_in // block, grams_in // BLOCK_GRAMS) + 1
     task = F.when((F.col("low") == 0) & (F.col("high") == 0), F.pmod(F.xxhash64("cell"), F.lit(tasks))).otherwise(F.xxhash64("cell", "low", "high"))
-    found = texts.join(nodes.join(dealt.groupBy("node").agg(F.collect_list(F.struct("cell", "own", "low", "high", task.alias("task"))).alias("at")), "node").select("node", "key", "copies", "at"), "key")
+    at = dealt.groupBy("node").agg(F.collect_list(F.struct("cell", "band", "own", "low", "high", task.alias("task"))).alias("at"))
+    found = texts.join(nodes.join(at, "node").select("node", "key", "copies", "bands", "at"), "key")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -141,6 +175,8 @@ def link_texts(docs: DataFrame, n: int, similarity: float, recall: float, rows:
             node, copies, own = (cell[c].to_numpy() for c in ("node", "copies", "own"))
             linked = compare([n_grams(t, n) for t in cell["text"]], similarity)
             np.fill_diagonal(linked, False)
+            if not pd.isna(band := cell["band"].iloc[0]):  # a pair counts in the first band that it shares
+                linked &= ~met_before(np.stack(cell["bands"]), int(band))
             if (cell["low"] != cell["high"]).iloc[0]:
                 linked &= own[:, None] != own
             root, before = node, None
@@ -151,7 +187,9 @@ def link_texts(docs: DataFrame, n: int, similarity: float, recall: float, rows:
             out.append(pd.DataFrame({"node": node, "root": root, "links": links})[links > 0])
         return pd.concat(out)
 
-    rows_of = found.select("node", "copies", "text", F.explode("at").alias("at")).select("node", "copies", "text", "at.*")
+    rows_of = found.select("node", "copies", "text", "bands", F.explode("at").alias("at"))
+    # Only groups that are one band need the sketches.
+    rows_of = rows_of.select("node", "copies", "text", F.when(F.col("at.band").isNotNull(), F.col("bands")).alias("bands"), "at.*")
     verified = write_and_reread(rows_of.groupBy("task").applyInPandas(verify, VERIFIED), "verified-links")
     roots = connect(verified.select(F.col("node").alias("a"), F.col("root").alias("b")))
     return every, nodes.select("node", "copies").join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(roots, "node", "left")
@@ -189,8 +227,10 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Of repeated rows one stays.
     """
-    own, moved = set_aside(docs, ["_key"])
+    own, moved = set_aside(docs, ["_key", "_id"])
     found = near_duplicates(own, id_col=id_col, text_col=text_col, **options)
-    first = found.groupBy(F.coalesce("root", "key").alias("group")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("_key"))
-    own = own.withColumn("_key", F.xxhash64(id_col, text_col))
-    return bring_back(own.join(first.select("_key"), "_key", "left_semi").dropDuplicates(["_key"]), docs.columns, moved)
+    first = found.groupBy(F.coalesce("root", "key").alias("group")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    first = first.select(F.col("first.key").alias("_key"), F.col("first.doc_id").alias("_id"))
+    own = own.withColumn("_key", F.xxhash64(id_col, text_col)).withColumn("_id", F.col(id_col).cast("bigint"))
+    same = (own["_key"] == first["_key"]) & own["_id"].eqNullSafe(first["_id"])
+    return bring_back(own.join(first, same, "left_semi").dropDuplicates(["_key", "_id"]), docs.columns, moved)

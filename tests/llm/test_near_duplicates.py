@@ -3,7 +3,7 @@
 import random
 from itertools import combinations
 
-from marginlane.llm.near_duplicates import bands_for, keep_one_of_each, near_duplicates
+from marginlane.llm.near_duplicates import bands_for, groups_to_compare, keep_one_of_each, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, _key string, root int"
 
@@ -61,3 +61,28 @@ def test_bands_reach_the_recall():
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == keep_one_of_each(none).count() == 0
+
+
+def chain(length):
+    """Texts made up so that each is near the next one only."""
+    r = random.Random(9)
+    words = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(100 + 10 * length)]
+    return [" ".join(words[10 * i : 10 * i + 100]) for i in range(length)]
+
+
+def test_chains_are_followed_link_by_link(spark):
+    rows = [(i, t, None, None) for i, t in enumerate(chain(60))] + [(99, "x " * 400_000, None, None)]
+    want, _ = brute_force(rows)
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), block=8)
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found.collect()) == sorted(want)
+
+
+def test_work_on_a_chain_grows_with_its_length(spark):
+    def pairs(length):
+        cells = spark.range(length).selectExpr("id AS node", "0L AS root", "9L AS grams")
+        banded = spark.range(1, length).selectExpr("explode(array(id - 1, id)) AS node", "0 AS band", "id AS hash")
+        groups = groups_to_compare(cells, banded, 8).groupBy("cell").count()
+        return groups.selectExpr("sum(count * count)").first()[0]
+
+    assert pairs(1000) == 999 * 4 and pairs(2000) == 1999 * 4
+    assert pairs(8) == 64
