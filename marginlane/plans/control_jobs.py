@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlane.operators import (
+    alias_impact,
     drift,
+    feed_gaps,
     identity,
     inventory,
+    ledger_breaks,
     margin,
     payloads,
     quality,
@@ -318,3 +321,22 @@ def service_scorecard(spark: SparkSession, data_dir: str, params: RunParams | No
     r = _run(spark, data_dir, params)
     ledger = reconcile.ledger_reconciliation(r.settlement_silver, r.feeds.ledger_entries)
     return service.service_scorecard(replay.run_log(r.feeds.load_runs), r.resolved, ledger)
+
+
+def ledger_break_causes(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """Every difference between settlements and the ledger, split by its causes."""
+    r = _run(spark, data_dir, params)
+    return ledger_breaks.ledger_break_causes(r.settlement_silver, r.feeds.ledger_entries)
+
+
+def alias_approval_impact(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """What approving each pending alias would change in sales already reported."""
+    r = _run(spark, data_dir, params)
+    return alias_impact.alias_approval_impact(r.resolved, r.feeds.sku_aliases, r.dim_product)
+
+
+def feed_backfill_list(
+    spark: SparkSession, data_dir: str, span_start: str = "2025-01-01 00:00:00", span_end: str = "2026-07-01 00:00:00"
+) -> DataFrame:
+    """Ranges of hours to request again, because no usable payload arrived for them."""
+    return feed_gaps.feed_backfill_list(_run(spark, data_dir, None).feeds.feed_payloads, span_start, span_end)

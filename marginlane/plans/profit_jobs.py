@@ -17,6 +17,7 @@ from marginlane.operators import (
     costing,
     inventory,
     margin,
+    margin_change,
     refunds,
     scenarios,
 )
@@ -270,3 +271,13 @@ def product_history(spark: SparkSession, data_dir: str, params: RunParams | None
     """Type-2 history of catalog rows (valid_from, valid_to, is_current)."""
     r = _run(spark, data_dir, params)
     return catalog.product_history(r.feeds.product_map, r.feeds.brand_prefixes)
+
+
+def margin_change_bridge(
+    spark: SparkSession, data_dir: str, params: RunParams | None = None, earlier: tuple[str, str] = ("2026-01-01", "2026-03-31")
+) -> DataFrame:
+    """Why margin changed between an earlier period and the run's, per SKU; each period has the costs known at its end."""
+    after = _run(spark, data_dir, params)
+    before = after.with_params(period_start=earlier[0], period_end=earlier[1], cost_cutoff=None)
+    before.resolved = after.resolved  # identity doesn't depend on the period
+    return margin_change.margin_change_bridge(before.sku_profitability, after.sku_profitability)
