@@ -12,7 +12,7 @@ always recomputed from summed figures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlane.functions import SOLD_TYPES, month_of, ratio, zero_if_null
@@ -218,8 +218,10 @@ def monthly_brand_profitability(tx: DataFrame) -> DataFrame:
     return g.withColumn("contribution_margin_pct", ratio("contribution_margin", "net_sales"))
 
 
-def daily_sku_profitability(tx: DataFrame) -> DataFrame:
+def daily_sku_profitability(tx: DataFrame, *more: Column) -> DataFrame:
+    """Profitability per day, SKU and marketplace; ``more`` names further aggregates to add."""
     return tx.groupBy("posted_date", "canonical_sku", "marketplace").agg(
+        *more,
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("transaction_type") == "Order").alias("order_lines"),
         F.count_if(F.col("transaction_type") == "Refund").alias("refund_lines"),

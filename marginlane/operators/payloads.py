@@ -71,6 +71,11 @@ def _num(v, path):
     return F.when((kind != "BOOLEAN") & (F.abs(number) < float("inf")), number)
 
 
+def exposed_amount(v: Column) -> Column:
+    """Size of the amount in a payload, 0 where there is none that can be read."""
+    return F.coalesce(F.abs(_num(v, "$.amount.value")), F.lit(0.0))
+
+
 def tolerant_extract(payloads: DataFrame, *more: str) -> DataFrame:
     """Typed settlement events from payloads that parse as JSON objects; ``more`` names further columns to keep."""
     p = parsed(payloads).where("is_object")
@@ -145,9 +150,10 @@ def payload_shapes(payloads: DataFrame, *groups: Column) -> DataFrame:
     Each payload is parsed once, and payloads of one shape are counted together,
     so later steps see the few different shapes and not the payloads.
     """
-    shape = F.schema_of_variant(F.try_parse_json("payload"))
+    v = F.try_parse_json("payload")
+    shape = F.schema_of_variant(v)
     return payloads.groupBy(*groups, F.when(shape.startswith("OBJECT"), shape).alias("shape")).agg(
-        F.count(F.lit(1)).alias("payloads"), F.min("window_start").alias("first_seen")
+        F.count(F.lit(1)).alias("payloads"), F.min("window_start").alias("first_seen"), F.sum(exposed_amount(v)).alias("exposure")
     )
 
 
@@ -243,7 +249,12 @@ def _type_ok(expected: F.Column, observed: F.Column) -> F.Column:
 
 
 def payload_schema_drift(payloads: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Leaf key paths added, removed or type-shifted against the API contract in force.
+    """Leaf key paths added, removed or type-shifted against the API contract in force."""
+    return exposed_schema_drift(payloads, contracts).drop("exposure")
+
+
+def exposed_schema_drift(payloads: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Schema drift of payloads with ``exposure``, the amounts in the payloads concerned.
 
     Payloads are first counted per contract version and shape; only payloads
     that parse as objects have one.
@@ -274,4 +285,4 @@ def payload_schema_drift(payloads: DataFrame, contracts: DataFrame) -> DataFrame
     required = shapes.select(*key).join(fields.where("_required").select("contract_version", "field_path"), "contract_version")
     removed = required.join(present, [*key, "field_path"], "left_anti").withColumn("change_type", F.lit("REMOVED"))
     events = changed.unionByName(removed).distinct().join(shapes, key)
-    return events.groupBy("contract_version", "field_path", "change_type").agg(F.sum("payloads").alias("payloads"), F.min("first_seen").alias("first_seen"))
+    return events.groupBy("contract_version", "field_path", "change_type").agg(F.sum("payloads").alias("payloads"), F.min("first_seen").alias("first_seen"), F.sum("exposure").alias("exposure"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlane.operators import (
+    alerts,
     alias_impact,
     drift,
     feed_gaps,
@@ -340,3 +341,9 @@ def feed_backfill_list(
 ) -> DataFrame:
     """Ranges of hours to request again, because no usable payload arrived for them."""
     return feed_gaps.feed_backfill_list(_run(spark, data_dir, None).feeds.feed_payloads, span_start, span_end)
+
+
+def feed_alerts(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """All breached feed checks in one list, with their first sighting and exposure."""
+    r = _run(spark, data_dir, params)
+    return alerts.feed_alerts(r.feeds.feed_payloads, r.feeds.schema_contracts, r.settlement_silver)
