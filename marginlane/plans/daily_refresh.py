@@ -1,12 +1,14 @@
 """Keep a stored table of daily SKU profitability up to date after late loads.
 
-The table has one folder per posted day. A refresh works out which days have
-lines that were first loaded after the last cut-off and replaces those days
-only; all others stay as they are on disk.
+Each refresh adds a folder that holds the touched days only, one subfolder per
+day. Readers take every day from its last refresh, so nothing stored is ever
+rewritten or deleted, and a refresh that was stopped can simply run again.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +16,34 @@ from marginlane.operators import staging
 from marginlane.operators.margin import daily_sku_profitability
 from marginlane.params import RunParams
 from marginlane.plans.pipeline import ProfitRun
-from marginlane.session import new_shared_folder, write_and_reread
+from marginlane.session import new_shared_folder
 
 
-def write_days(daily: DataFrame, folder: str) -> None:
-    """Write the days of ``daily`` into the table; days that it doesn't hold are left alone.
+def write_days(daily: DataFrame, folder: str) -> DataFrame:
+    """Add the days of ``daily`` to the table as their latest state, and return them as stored.
 
     Rows are dealt by day, and a day with very many rows is split over several tasks.
     """
-    dealt = daily.hint("rebalance", F.col("posted_date"))
-    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("posted_date").parquet(folder)
+    at = f"{folder}/refresh=r{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
+    daily.hint("rebalance", F.col("posted_date")).write.partitionBy("posted_date").parquet(at)
+    return daily.sparkSession.read.schema(daily.schema).parquet(at).select(*daily.columns)
 
 
-def refresh_days(tx: DataFrame, folder: str, cutoff: str) -> DataFrame:
-    """Replace the days touched by lines first loaded after ``cutoff``; returns the rows written.
+def read_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The table as of its last refresh."""
+    stored = spark.read.parquet(folder)
+    last = stored.groupBy("posted_date").agg(F.max("refresh").alias("refresh"))  # folder names only
+    return stored.join(last, ["posted_date", "refresh"], "left_semi").drop("refresh")
 
-    ``tx`` holds the margin lines of all loads. ``new_lines`` counts the lines
-    behind a row that came after the cut-off. The rows are stored before the
-    table changes, so a refresh that was stopped can simply run again.
-    """
+
+def days_with_new_lines(tx: DataFrame, cutoff: str, touched_only: bool = True) -> DataFrame:
+    """Daily profitability with ``new_lines``, those first loaded after ``cutoff``; by default only of days that have any."""
     new = F.count_if(F.col("_loaded_at") > F.lit(cutoff).cast("timestamp")).alias("new_lines")
     daily = daily_sku_profitability(tx, new)
+    if not touched_only:
+        return daily
     touched = daily.groupBy("posted_date").agg(F.sum("new_lines").alias("n")).where("n > 0").select("posted_date")
-    rows = write_and_reread(daily.join(touched, "posted_date", "left_semi"), "refreshed-days")
-    write_days(rows.drop("new_lines"), folder)
-    return rows
+    return daily.join(touched, "posted_date", "left_semi")
 
 
 def daily_margin_refresh(spark: SparkSession, data_dir: str, params: RunParams | None = None, cutoff: str = "2026-07-01 00:00:00", folder: str | None = None) -> DataFrame:
@@ -48,8 +53,7 @@ def daily_margin_refresh(spark: SparkSession, data_dir: str, params: RunParams |
     replaced touched days.
     """
     folder = folder or new_shared_folder(spark, "daily-margin")
-    now = ProfitRun(spark, data_dir, params)
     earlier = ProfitRun(spark, data_dir, params)
     earlier.settlement_silver = staging.settlement_silver(earlier.feeds.settlement_rows.where(F.col("_loaded_at") <= F.lit(cutoff).cast("timestamp")))
-    write_days(daily_sku_profitability(earlier.tx), folder)
-    return refresh_days(now.tx, folder, cutoff)
+    write_days(days_with_new_lines(earlier.tx, cutoff, touched_only=False), folder)
+    return write_days(days_with_new_lines(ProfitRun(spark, data_dir, params).tx, cutoff), folder)
