@@ -29,7 +29,7 @@ def segment_lookup(
 
     Within each segment the set of covering rows is constant; ``value`` is
     the smallest (``pick='min'``) or largest (``pick='max'``) value of those
-    rows. ``seg_to`` is inclusive and null for an open end. Days covered by
+    rows, or the sorted array of all their values (``pick='all'``). ``seg_to`` is inclusive and null for an open end. Days covered by
     no row have no segment. Rows with a null ``valid_from`` are ignored.
     """
     s = sheet.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull()).select(
@@ -53,7 +53,7 @@ def segment_lookup(
         F.col("_b").alias("seg_from"),
         F.date_sub(F.lead("_b").over(w), 1).alias("seg_to"),
     )
-    agg = F.min if pick == "min" else F.max
+    agg = {"min": F.min, "max": F.max, "all": lambda v: F.array_sort(F.collect_set(v))}[pick]
     covered = (
         segs.join(s, "_k")
         .where(
