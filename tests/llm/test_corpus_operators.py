@@ -145,6 +145,20 @@ def test_files_are_read_in_order_of_their_numbers(spark, tmp_path):
     assert sorted((r.doc_id, r.start) for r in read_token_index(spark, str(tmp_path)).collect()) == [(1, 0), (2, 4), (3, 9)]
 
 
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, encoder = Tokenizer.from_file(path), Encoder(open(path, encoding="utf-8").read(), 2)
+    r = random.Random(3)
+    texts = [" ".join("".join(r.choices("abcé,'7", k=6)) for _ in range(300)) for _ in range(10)]
+    given, encode = [], encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda some: given.extend(some) or encode(some))
+    for text, ids in zip(texts, encoder(texts)):
+        assert np.frombuffer(ids, "<u2").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
+    assert len(given) < 100  # 3,000 different words
+
+
 def test_few_remembered_words_give_the_same_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     r = random.Random(1)
