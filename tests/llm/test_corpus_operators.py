@@ -8,11 +8,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from marginlane.llm.decontaminate import find_benchmark_text, judge, remove_benchmark_text
 from marginlane.llm.source_mix import mix_sources, round_bucket, take_mix
-from marginlane.llm.token_records import INDEX, Encoder, frame, read_token_index, unframe, write_token_records
+from marginlane.llm.token_records import INDEX, Encoder, frame, read_token_index, slices, unframe, write_token_records
 
 NORMAL_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -159,6 +160,27 @@ def test_new_words_are_encoded_many_at_a_time(monkeypatch):
     assert len(given) < 100  # 3,000 different words
 
 
+def test_punctuation_after_a_word_makes_no_new_word():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, encoder = Tokenizer.from_file(path), Encoder(open(path, encoding="utf-8").read(), 2)
+    ends = [",", ".", ";", "!?", "...", "***", "'s", "'s,", "'re.", "-", "'", "''t", "_"]
+    texts = [" ".join(f"{w}{e}" for w in ("plain", "café", "naïveté", "B2", "2027", "日本", "ſ")) + f"\n{e} x{e}y" for e in ends]
+    for text, ids in zip(texts, encoder(texts)):
+        assert np.frombuffer(ids, "<u2").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2], repr(text)
+    assert [w for w in encoder.memo if w.startswith(("plain", "B2", "2027"))] == ["B2", "2027"] and "\0plain" in encoder.memo
+
+
+def test_slices_hold_all_rows_and_little_text():
+    texts = ["a" * 6, None, "", "b" * 6, "c" * 50, "d", None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts, pa.string())], ["id", "text"])
+    parts = [p.column(1).to_pylist() for p in slices(batch, 1, 10)]
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert all(sum(len(t or "") for t in p[1:]) < 10 for p in parts)
+    assert list(slices(batch.slice(0, 0), 1)) == []
+
+
 def test_few_remembered_words_give_the_same_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     r = random.Random(1)
